@@ -19,6 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 _VERSION_PREFIX = "v="
 _PART_PREFIX = "part="
+_last_stamp = [0]
+
+
+def _next_stamp() -> str:
+    """Strictly increasing, sortable folder stamp (nanoseconds, then noise)."""
+    now = max(time.time_ns(), _last_stamp[0] + 1)
+    _last_stamp[0] = now
+    return f"{now:020d}-{uuid.uuid4().hex[:8]}"
 
 
 class HadoopPaths:
@@ -105,7 +113,7 @@ class Warehouse:
 
     @staticmethod
     def _stamp() -> str:
-        return f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+        return _next_stamp()
 
     def current_path(self, name: str) -> str | None:
         versions = [d for d in self.paths.list_dirs(self.location(name)) if d.startswith(_VERSION_PREFIX)]
