@@ -62,6 +62,16 @@ def upsert(target: DataFrame | None, changes: DataFrame, keys: list[str]) -> Dat
     return kept.unionByName(changes)
 
 
+def keys_disjoint(target: DataFrame, changes: DataFrame, keys: list[str]) -> bool:
+    """True when no key of ``changes`` occurs in ``target`` (a one-row check).
+
+    The distinct change keys are the small side of a semi join against the
+    target's key columns only.
+    """
+    hit = target.select(*keys).join(changes.select(*keys).distinct(), keys, "left_semi").limit(1).count()
+    return hit == 0
+
+
 def stale_rows(incremental: DataFrame, full: DataFrame, key: str) -> DataFrame:
     """Rows of ``incremental`` whose key a full rebuild no longer has."""
     return incremental.join(full.select(key), key, "left_anti")

@@ -81,8 +81,14 @@ def refresh_incremental_step(spark: SparkSession, raw: DataFrame, wh: Warehouse,
     old_bronze = wh.read_or_none("bronze_registrations")
     new_raw = incremental.newer_than(raw, old_bronze, "_ingested_at", "ingested_at")
     bronze_changes = model.bronze(new_raw, loaded_at)
-    bronze = _publish(wh, "bronze_registrations",
-                      incremental.upsert(old_bronze, bronze_changes, model.BRONZE_KEY))
+    if old_bronze is not None and incremental.keys_disjoint(old_bronze, bronze_changes, ["batch_id"]):
+        # New loads bring new batches: the merge is a pure insert, so the
+        # changes are appended as a new part instead of rewriting bronze.
+        wh.append("bronze_registrations", bronze_changes)
+        bronze = wh.read("bronze_registrations")
+    else:
+        bronze = _publish(wh, "bronze_registrations",
+                          incremental.upsert(old_bronze, bronze_changes, model.BRONZE_KEY))
 
     old_silver = wh.read_or_none("silver_enterprises")
     new_bronze = incremental.newer_than(bronze, old_silver, "ingested_at")
