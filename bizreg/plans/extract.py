@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from bizreg.functions import batch_id_of
 from bizreg.operators import manifest as manifest_ops
 from bizreg.operators import pages
+from bizreg.schemas import MANIFEST_SCHEMA
 from bizreg.session import new_work_dir
 from bizreg.sources.batch_files import landed_batch_files, write_batch_files
 from bizreg.warehouse import Warehouse
@@ -48,9 +49,7 @@ def land_pages(spark: SparkSession, checked: DataFrame, root: str) -> DataFrame:
     wanted = accepted_pages(checked)
     run_ids = [r["run_id"] for r in wanted.select("run_id").distinct().collect()]
     if not run_ids:
-        return control(spark, root).spark.createDataFrame([], "batch_id string, run_id string, state string, "
-                                                              "offset bigint, record_count bigint, batch_file string, "
-                                                              "checksum string, status string, persisted_at timestamp")
+        return spark.createDataFrame([], MANIFEST_SCHEMA)
     already = _landed(spark, root, run_ids).select("batch_id")
     pending = wanted.join(already, "batch_id", "left_anti")
     if pending.limit(1).count() > 0:

@@ -29,6 +29,7 @@ def test_sha256_vector():
 
 
 def test_page_verdicts(spark):
+    # Made-up responses, including deliberately truncated and malformed bodies.
     rec = {"EnterpriseName": "Alpha"}
     rows = [
         _attempt(1, 0, code=28), _attempt(2, 0, code=7), _attempt(3, 0, http=429), _attempt(4, 0, http=503),
