@@ -42,9 +42,12 @@ def _landed(spark: SparkSession, root: str, run_ids: list[str]) -> DataFrame:
 
 
 def land_pages(spark: SparkSession, checked: DataFrame, root: str) -> DataFrame:
-    """Write batch files for accepted pages not yet landed; return manifest rows.
+    """Write batch files for accepted pages not yet landed.
 
-    Returns one manifest row per landed batch of the runs in ``checked``.
+    Returns manifest rows for landed batches the manifest does not list yet
+    (just written, or written by an earlier attempt that stopped before its
+    manifest append). Only those files are read back and hashed; listing
+    the landed batches reads no bytes.
     """
     wanted = accepted_pages(checked)
     run_ids = [r["run_id"] for r in wanted.select("run_id").distinct().collect()]
@@ -58,6 +61,9 @@ def land_pages(spark: SparkSession, checked: DataFrame, root: str) -> DataFrame:
             pending.select(F.col("accepted_fetch_id").alias("fetch_id"), "batch_id"), "fetch_id")
         write_batch_files(spark, records, root)
     landed = _landed(spark, root, run_ids)
+    known = control(spark, root).read_or_none("batch_manifest")
+    if known is not None:
+        landed = landed.join(known.select("batch_id"), "batch_id", "left_anti")
     return (landed.join(wanted.select("batch_id", "offset", "record_count"), "batch_id")
             .select("batch_id", "run_id", "state", "offset", "record_count", F.col("path").alias("batch_file"),
                     F.sha2("content", 256).alias("checksum"), F.lit("SUCCESS").alias("status"),
@@ -77,15 +83,20 @@ def append_manifest(spark: SparkSession, root: str, rows: DataFrame) -> DataFram
     return wh.read("batch_manifest")
 
 
+def land_and_list(spark: SparkSession, checked: DataFrame, root: str) -> DataFrame:
+    """Land pending pages, append their manifest rows; the manifest of these runs."""
+    manifest = append_manifest(spark, root, land_pages(spark, checked, root))
+    run_ids = accepted_pages(checked).select("run_id").distinct()
+    return manifest.join(run_ids, "run_id", "left_semi")
+
+
 def extract_run(spark: SparkSession, api_pages: DataFrame, root: str) -> DataFrame:
     """Land every accepted page, append the manifest, record progress and summary."""
     checked = pages.check_pages(api_pages, keep_body=True)
-    rows = land_pages(spark, checked, root)
-    manifest = append_manifest(spark, root, rows)
-    run_ids = rows.select("run_id").distinct()
+    manifest = land_and_list(spark, checked, root)
     progress = pages.state_progress(checked)
     wh = control(spark, root)
     wh.write("state_progress", progress)
     summary = manifest_ops.run_summary(wh.read("state_progress"))
     summary.repartition("run_id").write.partitionBy("run_id").json(f"{root}/_control/run_summary/{Warehouse._stamp()}")
-    return manifest.join(run_ids, "run_id", "left_semi").select(*MANIFEST_OUT)
+    return manifest.select(*MANIFEST_OUT)

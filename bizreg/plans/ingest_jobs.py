@@ -127,6 +127,10 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
                               _t(spark, data_dir, "load_ledger"), _t(spark, data_dir, "raw_registrations"))
 
 
+def raw_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loading.raw_duplicates(_t(spark, data_dir, "raw_registrations"))
+
+
 def check_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.check_pages(_t(spark, data_dir, "api_pages"))
 
