@@ -15,7 +15,13 @@ from __future__ import annotations
 import time
 import uuid
 
+import json
+from contextlib import contextmanager
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _VERSION_PREFIX = "v="
 _PART_PREFIX = "part="
@@ -95,18 +101,40 @@ class HadoopPaths:
         self._fs(p).mkdirs(p)
 
 
+# Tables stored partitioned on disk: by run, so that a run's rows are
+# appended as new folders and per-run reads prune the others.
+DEFAULT_PARTITIONING = {
+    "raw_registrations": ["_run_id"],
+    "bronze_registrations": ["run_id"],
+}
+
+
+@contextmanager
+def _no_partition_type_inference(spark: SparkSession):
+    key = "spark.sql.sources.partitionColumnTypeInference.enabled"
+    before = spark.conf.get(key, "true")
+    spark.conf.set(key, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 class Warehouse:
     """Versioned Parquet tables under one root folder.
 
-    Layout: ``{root}/{table}/v={version}/part={part}/...``. A version is
-    visible once its ``_COMMITTED`` marker exists; appends add ``part=``
-    folders, renamed into place after Spark has committed them.
+    Layout: ``{root}/{table}/v={version}/part={part}/[partition folders]/...``.
+    A version is visible once its ``_COMMITTED`` marker exists; appends add
+    ``part=`` folders, renamed into place after Spark has committed them.
+    Each version keeps its schema in ``_SCHEMA``, so a read restores column
+    order and types even for partition columns.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, partitioning: dict[str, list[str]] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.paths = HadoopPaths(spark)
+        self.partitioning = DEFAULT_PARTITIONING if partitioning is None else partitioning
 
     def location(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -134,13 +162,16 @@ class Warehouse:
     def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None,
               sort_within: list[str] | None = None) -> str:
         """Write ``df`` as the new version of ``name``; return its folder."""
+        partition_by = partition_by or self.partitioning.get(name)
         version = f"{self.location(name)}/{_VERSION_PREFIX}{self._stamp()}"
         self._write_part(df, f"{version}/{_PART_PREFIX}{self._stamp()}", partition_by, sort_within)
+        self.paths.write_text(f"{version}/_SCHEMA", df.schema.json())
         self.paths.write_text(f"{version}/_COMMITTED", "")
         return version
 
     def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
         """Add ``df`` to the current version of ``name`` as a new part folder."""
+        partition_by = partition_by or self.partitioning.get(name)
         current = self.current_path(name)
         if current is None:
             return self.write(name, df, partition_by=partition_by)
@@ -159,7 +190,23 @@ class Warehouse:
         path = self.current_path(name)
         if path is None:
             raise FileNotFoundError(f"table {name} has no complete version under {self.root}")
-        return self.spark.read.parquet(path).drop("part")
+        stored = self.paths.read_text(f"{path}/_SCHEMA")
+        schema = T.StructType.fromJson(json.loads(stored)) if stored else None
+        try:
+            with _no_partition_type_inference(self.spark):
+                df = self.spark.read.parquet(path).drop("part")
+        except AnalysisException:
+            # A partitioned write of no rows leaves no data files to read.
+            if schema is None:
+                raise
+            return self.spark.createDataFrame([], schema)
+        if schema is None:
+            return df
+        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) if f.name in self._partition_names(name)
+                           else F.col(f.name) for f in schema.fields])
+
+    def _partition_names(self, name: str) -> set[str]:
+        return set(self.partitioning.get(name, []))
 
     def read_or_none(self, name: str) -> DataFrame | None:
         return self.read(name) if self.exists(name) else None
