@@ -124,7 +124,10 @@ def changed_enterprises(spark: SparkSession, data_dir: str, before: str | None =
     raw = raw_table(spark, data_dir)
     if before is None or after is None:
         before, after = _two_latest_runs(raw)
-    rows = model.bronze(raw.withColumn("raw_activities", F.col("activities")), settings.REPORT_LOADED_AT,
+    # Numbering is per run, so reading only the two runs changes nothing and
+    # lets the scan skip the others.
+    two_runs = raw.where(F.col("_run_id").isin(before, after))
+    rows = model.bronze(two_runs.withColumn("raw_activities", F.col("activities")), settings.REPORT_LOADED_AT,
                         keep=("raw_activities",))
     valid = model.valid_enterprises(rows)
     payload = ["communication_address", "raw_activities", "ingested_at", "source_offset", "batch_id",
