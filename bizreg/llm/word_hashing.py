@@ -81,8 +81,9 @@ def _long_text(data: bytes, fold_case: bool) -> np.ndarray:
     return np.concatenate(found)
 
 
-def word_hashes(texts: Sequence[str | None], fold_case: bool = False) -> Iterator[np.ndarray]:
-    """For each text in turn, the hashes of its words in order. A null text has none.
+def word_hashes(texts: Sequence[str | bytes | None], fold_case: bool = False) -> Iterator[np.ndarray]:
+    """For each text in turn, the hashes of its words in order. A null text has none;
+    bytes are taken as UTF-8.
 
     With ``fold_case`` the letters A-Z count as a-z; no other letter changes.
     Memory stays near forty times ``BLOCK_BYTES`` whatever the batch holds.
@@ -98,7 +99,7 @@ def word_hashes(texts: Sequence[str | None], fold_case: bool = False) -> Iterato
         yield from np.split(hashes, np.searchsorted(starts, bounds))
 
     for text in texts:
-        data = text.encode("utf-8", "surrogatepass") if isinstance(text, str) else b""
+        data = text.encode("utf-8", "surrogatepass") if isinstance(text, str) else text or b""
         if group and size + len(data) > BLOCK_BYTES:
             yield from flush()
             group, size = [], 0
