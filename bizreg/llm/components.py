@@ -12,6 +12,15 @@ def _both_ways(links: DataFrame) -> DataFrame:
     return links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
 
 
+def _is_final(links: DataFrame) -> bool:
+    """Whether every node points at one other node, which points at none."""
+    ends = links.select(F.col("a").alias("node"), "b").unionByName(
+        links.select(F.col("b").alias("node"), F.lit(None).cast("long").alias("b")))
+    return (ends.groupBy("node").agg(F.min("b").alias("low"), F.max("b").alias("high"), F.count("b").alias("down"),
+                                     F.count("*").alias("all"))
+            .where("low <> high or (down > 0 and all > down)").isEmpty())
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Label every node of ``links (a, b)`` with the smallest node it can reach: ``(node, component)``.
 
@@ -21,22 +30,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     grouped minimum and a join of two-column rows, whatever a node's degree.
     Links with a null end or from a node to itself are ignored.
     """
-    links = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-                   .distinct(), "links")
-    before = None
+    links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     while True:
         wide = _both_ways(links)
         nearest = wide.groupBy("a").agg(F.min("b").alias("low"))
-        links = (wide.join(nearest, "a").where("b > a")
-                 .select(F.col("b").alias("a"), F.least("low", "a").alias("b")).distinct())
+        links = wide.join(nearest, "a").where("b > a").select(F.col("b").alias("a"), F.least("low", "a").alias("b"))
         nearest = links.groupBy("a").agg(F.min("b").alias("low"))
         pointed = links.join(nearest, "a")
         links = stored(pointed.select(F.col("b").alias("a"), F.col("low").alias("b"))
                        .unionByName(pointed.select("a", F.col("low").alias("b")))
                        .where("a <> b").distinct(), "links")
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
+        if _is_final(links):
             break
-        before = state
     labels = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return labels.unionByName(labels.select(F.col("component").alias("node"), "component").distinct())
