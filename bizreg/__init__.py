@@ -11,7 +11,7 @@ Layout:
 * ``functions``  column expressions (casts, keys, dates, text rules)
 * ``operators``  DataFrame -> DataFrame steps (model, search, analytics,
   audit, compaction planning, load planning, quality, incremental merge)
-* ``sources``    readers and writers of landed files and the paged source
+* ``sources``    readers and writers of landed files
 * ``plans``      jobs that compose operators and write tables
 * ``streaming``  Structured Streaming versions of the landing and refresh jobs
 """

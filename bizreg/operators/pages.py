@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bizreg.functions.typing import parsed_json
 from bizreg.schemas import SOURCE_FIELDS
 
 RETRYABLE = ["TIMEOUT", "CURL_REQUEST_FAILED", "RATE_LIMITED", "HTTP_5XX", "INVALID_API_RESPONSE",
@@ -22,7 +23,8 @@ SERVER_ERRORS = [500, 502, 503, 504]
 
 def _status_is_ok(body: Column) -> Column:
     status = F.try_variant_get(body, "$.status", "variant")
-    return (F.schema_of_variant(status) == "STRING") & (F.try_variant_get(body, "$.status", "string") == "ok")
+    is_ok = (F.schema_of_variant(status) == "STRING") & (F.try_variant_get(body, "$.status", "string") == "ok")
+    return F.coalesce(is_ok, F.lit(False))  # a missing status, or a body that is no object
 
 
 def check_pages(pages: DataFrame, keep_body: bool = False) -> DataFrame:
@@ -31,9 +33,10 @@ def check_pages(pages: DataFrame, keep_body: bool = False) -> DataFrame:
     ``record_count`` is the length of the body's ``records`` array (not its
     ``count`` field) and ``total`` the body's total; both are set only for a
     parsed body with status "ok". With ``keep_body`` the parsed body is kept
-    as ``parsed`` for decoding.
+    as ``parsed`` for decoding, and its records' source fields as
+    ``decoded``, all text, with numbers as they were sent.
     """
-    parsed = pages.withColumn("parsed", F.try_parse_json("body"))
+    parsed = pages.withColumn("parsed", parsed_json(F.col("body")))
     ok_body = parsed.parsed.isNotNull() & _status_is_ok(F.col("parsed"))
     records = F.try_variant_get("parsed", "$.records", "array<variant>")
     size = F.when(records.isNull(), F.lit(0)).otherwise(F.size(records))
@@ -55,7 +58,14 @@ def check_pages(pages: DataFrame, keep_body: bool = False) -> DataFrame:
     cols = ["fetch_id", "verdict", "retryable", "record_count", "total"]
     if keep_body:
         extra = [c for c in pages.columns if c not in cols and c != "body"]
-        return out.select(*cols, *extra, "parsed")
+        fields = ", ".join(f"`{f}`: string" for f in SOURCE_FIELDS)
+        # Numbers are quoted first, so that they keep the text they were sent with.
+        quoted = F.regexp_replace("body", rf'("(?:{"|".join(SOURCE_FIELDS)})"\s*:\s*)(-?[0-9][0-9.eE+-]*)', '$1"$2"')
+        records = F.from_json(quoted, f"records array<struct<{fields}>>")["records"]
+        # One element that is no object would cost the others; then each is read by itself.
+        single = F.transform(F.from_json(quoted, "records array<string>")["records"],
+                             lambda r: F.from_json(r, f"struct<{fields}>"))
+        return out.select(*cols, *extra, "parsed", F.coalesce(records, single).alias("decoded"))
     return out.select(*cols)
 
 
@@ -82,11 +92,6 @@ def page_fetch_outcomes(checked: DataFrame) -> DataFrame:
                           F.col("last_bad.verdict").alias("last_failure"))
 
 
-def _field_text(element: Column, key: str) -> Column:
-    """Text under exactly ``key``: strings as is, numbers as JSON text, else ''."""
-    return F.coalesce(F.try_variant_get(element, f"$.{key}", "string"), F.lit(""))
-
-
 def decode_pages(checked: DataFrame, verdicts: list[str] | None = None) -> DataFrame:
     """Records of usable attempts as rows of the nine source fields.
 
@@ -94,14 +99,13 @@ def decode_pages(checked: DataFrame, verdicts: list[str] | None = None) -> DataF
     with verdict OK or SHORT_PAGE are decoded.
     """
     use = checked.where(F.col("verdict").isin(verdicts or USABLE))
-    records = F.try_variant_get("parsed", "$.records", "array<variant>")
     exploded = use.select("fetch_id", "run_id", "state", "request_offset", "requested_at",
                           F.coalesce(F.try_variant_get("parsed", "$.total", "bigint"), F.lit(0)).alias("total"),
-                          F.posexplode(records).alias("position", "element"))
+                          F.posexplode("decoded").alias("position", "element"))
     names = [f.lower() if f != "State" else "state_field" for f in SOURCE_FIELDS]
     return exploded.select("fetch_id", "run_id", "state", "request_offset", "requested_at", "total",
                            F.col("position").cast("int").alias("position"),
-                           *[_field_text(F.col("element"), f).alias(n) for f, n in zip(SOURCE_FIELDS, names)])
+                           *[F.coalesce(F.col("element")[f], F.lit("")).alias(n) for f, n in zip(SOURCE_FIELDS, names)])
 
 
 def accepted_records(checked: DataFrame) -> DataFrame:

@@ -75,9 +75,8 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_over_run_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = runs_in_order(spark, data_dir)
-    if len(runs) < 2:
-        raise ValueError("growth needs two runs in the state checkpoints")
-    return manifest.run_over_run_growth(_t(spark, data_dir, "state_checkpoints"), runs[-2], runs[-1])
+    before, latest = ["", "", *runs][-2:]  # without an earlier run its counts are NULL
+    return manifest.run_over_run_growth(_t(spark, data_dir, "state_checkpoints"), before, latest)
 
 
 def plan_compaction(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:

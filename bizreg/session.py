@@ -23,8 +23,6 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Whole landed files travel through Arrow batches; keep batches small.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "16",
-    # Lets the paged source receive the state filter.
-    "spark.sql.python.filterPushdown.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

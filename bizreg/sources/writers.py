@@ -35,4 +35,5 @@ def write_export(spark: SparkSession, rows: DataFrame, folder: str, single_file:
         renamed = renamed.coalesce(1)
     renamed.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(folder)
     return (spark.read.schema(EXPORT_SCHEMA).options(**CSV_READ_OPTIONS).option("enforceSchema", "true")
+            .option("nullValue", "\0").option("emptyValue", "")  # a quoted empty text is not a NULL
             .csv(folder))

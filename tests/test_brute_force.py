@@ -53,18 +53,3 @@ def test_summary_sketch_within_two_percent(spark, sf_small):
     for col in ("total_enterprises", "total_states", "total_districts", "total_industries"):
         assert abs(approx[col] - exact[col]) <= 0.02 * exact[col], col
     assert approx["total_industries"] == exact["total_industries"]
-
-
-def test_paged_source_returns_accepted_pages(spark, sf_small):
-    """Every state fetched through the source gives the accepted records of its pages."""
-    from bizreg.operators import pages
-    from bizreg.sources.tables import registry_table
-    read = landing_jobs.paged_source(spark, sf_small)
-    fetched = read.where(F.col("error").isNull())
-    checked = pages.check_pages(registry_table(spark, sf_small, "api_pages"), keep_body=True)
-    accepted = pages.accepted_records(checked)
-    common = ["state", "position", "lg_st_code", "enterprisename", "communicationaddress"]
-    ok_states = read.where(F.col("error").isNotNull()).select("state").distinct()
-    a = fetched.select(*common, F.col("offset").alias("request_offset"))
-    b = accepted.join(ok_states, "state", "left_anti").select(*common, "request_offset")
-    assert a.join(ok_states, "state", "left_anti").exceptAll(b).count() == 0

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from bizreg.functions import (
     day_month_year_date, integer_code, md5_key, name_rejection, next_refresh_date, pct_change_1dp,
     refresh_display, six_digit_pincode, usable_name,
+    parsed_json,
 )
 
 
@@ -66,3 +67,15 @@ def test_percent_change_rounding(spark):
     got = _one(spark, "v long, p long", [(115, 100), (3, 2), (1, 3), (5, None), (5, 0)],
                pct_change_1dp(F.col("v"), F.col("p")))
     assert got == [15.0, 50.0, -66.7, None, None]
+
+
+def test_casts_refuse_trailing_text(spark):
+    assert _one(spark, "c string", [("27\n",), ("27",)], integer_code(F.col("c"))) == [None, 27]
+    assert _one(spark, "p string", [("403001d",), ("403001f",), ("403001",)], six_digit_pincode(F.col("p"))) == [
+        None, None, "403001"]
+
+
+def test_json_must_be_one_whole_value(spark):
+    texts = ["[1]", "[1] x", "[1]] x", "[1], [2]", "{}", "5", "", None]
+    got = _one(spark, "t string", [(t,) for t in texts], F.to_json(parsed_json(F.col("t"))))
+    assert got == ["[1]", None, None, None, "{}", "5", None, None]
