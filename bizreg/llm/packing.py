@@ -21,7 +21,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizreg.llm.word_tokens import PieceEncoder
@@ -195,13 +195,16 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUE
     return docs.select("doc_id", "text").mapInArrow(run, _PIECE_COLUMNS)
 
 
-def pack(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+def pack(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TOKENS,
+         content: Column | None = None) -> DataFrame:
     """Place every piece of ``docs (doc_id, text)`` in a sequence of at most ``capacity`` tokens.
 
     Columns: those of :func:`tokenized_pieces`, ``sequence_id`` (any number)
     and ``offset`` (the piece's place there; places follow without gaps).
     Repeated rows and null ids are packed like any other row; other columns
-    are ignored; an empty table gives an empty result.
+    are ignored; an empty table gives an empty result. Where the tokens
+    themselves are not needed, ``content`` is what to carry instead of them,
+    such as a checksum of ``tokens``.
     """
     pieces = stored(tokenized_pieces(docs, tokenizer_file, capacity)
                     .withColumn("row_id", F.monotonically_increasing_id()), "token-pieces")
@@ -224,11 +227,13 @@ def pack(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TOKENS)
               .mapInArrow(_placed, "row_id long, sequence_id long, offset long"))
     full = pieces.where(F.col("length") == capacity).withColumns(
         {"sequence_id": -1 - F.col("row_id"), "offset": F.lit(0).cast("long")})
-    return short.join(placed, "row_id").unionByName(full).drop("row_id")
+    carried = ["row_id", "doc_id", "piece", "start", "length", F.col("tokens") if content is None else content]
+    return (short.select(*carried).join(placed, "row_id")
+            .unionByName(full.select(*carried, "sequence_id", "offset")).drop("row_id"))
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of every document stands: ids are given as a checksum, ``ids_crc32``."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    return (pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-            .select("doc_id", "piece", "start", "length", F.crc32("tokens").alias("ids_crc32"), "sequence_id", "offset"))
+    return pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"),
+                content=F.crc32("tokens").alias("ids_crc32"))

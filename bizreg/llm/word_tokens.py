@@ -57,8 +57,9 @@ class PieceEncoder:
         self._words = _Memory(lambda word: b"".join(map(pieces.__getitem__, _PIECES.findall(word.lower()))))
 
     def _encode_piece(self, piece: str) -> bytes:
-        spelled = piece.encode("utf-8").decode("latin-1").translate(self._symbols)
-        return np.array([t.id for t in self._model.tokenize(spelled)], dtype="<u4").tobytes()
+        if not (piece.isascii() and piece.isprintable()):  # printable ASCII stands for itself
+            piece = piece.encode("utf-8").decode("latin-1").translate(self._symbols)
+        return b"".join([t.id.to_bytes(4, "little") for t in self._model.tokenize(piece)])
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a text as bytes; none for a null text."""
