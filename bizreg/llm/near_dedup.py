@@ -10,9 +10,10 @@ threshold. Steps:
    ranks form the signature. Equal sets are one node from here on.
 2. **Banding.** Nodes that agree on all rows of a band share a bucket. At a
    similarity of 0.85 a pair shares no bucket once in 50 million times.
-3. **Stars.** Every bucket member is compared with the bucket's first member,
-   so a bucket of n costs n - 1 comparisons and a group of true copies becomes
-   one component.
+3. **Stars.** Every bucket member is compared with the bucket's two leaders: the
+   members with the most company over all their buckets, which are the least
+   edited texts of a large family. A bucket of n costs 2n comparisons, and a
+   group of copies becomes one component.
 4. **The rest.** Members of buckets that still span several components meet
    through their rarest shingles: two sets that are similar enough share one
    near the front of both, counted from the rarest. That is exact, and emits
@@ -113,6 +114,23 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .where(both * THRESHOLD.denominator >= either * THRESHOLD.numerator).select("a", "b"))
 
 
+def _stars(shared: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)`` of the members of ``shared (bucket, node, n, members)`` with their buckets' leaders.
+
+    One leader has an even node number and one an odd, so that both come from one
+    grouped maximum.
+    """
+    company = shared.groupBy("node").agg(F.sum("members").alias("company"))
+    rank = F.struct("company", "node", "n")
+    is_odd = F.col("node").bitwiseAND(1) == 1
+    leaders = (shared.join(company, "node").groupBy("bucket")
+               .agg(F.max(F.when(is_odd, rank)).alias("odd"), F.max(F.when(~is_odd, rank)).alias("even"))
+               .select("bucket", F.explode(F.array_compact(F.array("odd", "even"))).alias("leader")))
+    return (shared.join(leaders, "bucket")
+            .where((F.col("node") != F.col("leader.node")) & _close_enough(F.col("n"), F.col("leader.n")))
+            .select(F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b")).distinct())
+
+
 def _pairs_by_rare_shingles(sets: DataFrame, labels: DataFrame) -> DataFrame:
     """Pairs of nodes in different components that can be similar enough, found through rare shingles.
 
@@ -160,14 +178,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                      .agg(F.min(F.struct("doc_id", "text_hash", "n_shingles", "bands")).alias("doc"))
                      .select("node", "doc.*"), "distinct-sets")
     entries = classes.select("node", F.col("n_shingles").alias("n"), F.explode("bands").alias("bucket"))
-    leaders = (entries.groupBy("bucket").agg(F.min(F.struct("node", "n")).alias("first"), F.max("node").alias("last"))
-               .where("first.node <> last").select("bucket", "first"))
-    shared = stored(entries.join(leaders, "bucket"), "shared-buckets")
+    crowded = entries.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
+    shared = stored(entries.join(crowded, "bucket"), "shared-buckets")
     sets = _sets_of(texts, classes.join(shared.select("node").distinct(), "node", "left_semi"))
 
-    stars = (shared.where((F.col("node") != F.col("first.node")) & _close_enough(F.col("n"), F.col("first.n")))
-             .select(F.col("first.node").alias("a"), F.col("node").alias("b")).distinct())
-    links = stored(_confirmed(stars, sets), "star-links")
+    links = stored(_confirmed(_stars(shared), sets), "star-links")
     labels = connected_components(links)
 
     labelled = shared.join(labels, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
