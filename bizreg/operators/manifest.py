@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bizreg.functions import pct_change_1dp
+from bizreg.functions.batch_paths import is_batch_file, run_or_state
 
 MANIFEST_COLUMNS = ["batch_id", "run_id", "state", "offset", "record_count", "batch_file", "checksum",
                     "status", "persisted_at"]
@@ -122,11 +123,10 @@ def validate_artifacts(resolved: DataFrame, files: DataFrame, bucket: str, schem
 
 
 def batch_paths(files: DataFrame) -> DataFrame:
-    """Landed batch files (under ``/batches/``, ending ``.csv``) with run and state."""
-    return (files.where(F.col("path").contains("/batches/") & F.col("path").endswith(".csv"))
-            .select("path",
-                    F.regexp_extract("path", r"run_id=([^/]*)", 1).alias("run_id"),
-                    F.regexp_extract("path", r"state=([^/]*)", 1).alias("state")))
+    """Landed batch files of either layout with run and state."""
+    path = F.col("path")
+    return files.where(is_batch_file(path)).select(
+        "path", run_or_state(path, "run_id").alias("run_id"), run_or_state(path, "state").alias("state"))
 
 
 def orphan_artifacts(files: DataFrame, manifest: DataFrame) -> DataFrame:

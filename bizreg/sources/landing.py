@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bizreg.functions.batch_paths import batch_id_in, is_batch_file, run_or_state
 from bizreg.sizing import broadcast_if_small
 from bizreg.schemas import COMPACTED_LINEAGE_FIELDS, RAW_COLUMNS, RAW_TEXT_COLUMNS, SOURCE_FIELDS
 from bizreg.sources.csv_files import csv_records
@@ -35,15 +36,14 @@ def _null_text(c: Column) -> Column:
 
 def build_manifest(files: DataFrame) -> DataFrame:
     """Manifest rows for landed batch files, with data-row counts and SHA-256."""
-    batches = files.where(F.col("path").contains("/batches/") & F.col("path").endswith(".csv"))
-    name = F.regexp_extract("path", r"([^/]*)\.csv$", 1)
+    path = F.col("path")
+    batches = files.where(is_batch_file(path))
     records = csv_records(F.col("content"))
     counted = batches.select("path", "modification_time", F.sha2("content", 256).alias("checksum"),
-                             F.size(F.filter(records, lambda r: F.size(r) > 0)).alias("_n"), name.alias("batch_id"))
+                             F.size(F.filter(records, lambda r: F.size(r) > 0)).alias("_n"), batch_id_in(path).alias("batch_id"))
     return counted.select(
         "batch_id",
-        F.regexp_extract("path", r"run_id=([^/]*)", 1).alias("run_id"),
-        F.regexp_extract("path", r"state=([^/]*)", 1).alias("state"),
+        run_or_state(path, "run_id").alias("run_id"), run_or_state(path, "state").alias("state"),
         F.regexp_extract("batch_id", r"_([0-9]+)$", 1).try_cast("bigint").alias("offset"),
         F.greatest(F.coalesce(F.col("_n"), F.lit(0)) - 1, F.lit(0)).cast("bigint").alias("record_count"),
         F.col("path").alias("batch_file"), "checksum", F.lit("SUCCESS").alias("status"),
