@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from bizreg.functions import pct_change_1dp
 from bizreg.functions.batch_paths import is_batch_file, run_or_state
+from bizreg.operators.key_range import within_key_range
 
 MANIFEST_COLUMNS = ["batch_id", "run_id", "state", "offset", "record_count", "batch_file", "checksum",
                     "status", "persisted_at"]
@@ -107,9 +108,13 @@ def file_hashes(files: DataFrame) -> DataFrame:
 
 
 def validate_artifacts(resolved: DataFrame, files: DataFrame, bucket: str, scheme: str = "s3") -> DataFrame:
-    """First reason each batch's file is unusable; NULL reason when valid."""
-    hashes = file_hashes(files).withColumnRenamed("path", "_path")
+    """First reason each batch's file is unusable; NULL reason when valid.
+
+    Only files between the first and last path expected in this bucket are hashed.
+    """
     s, host, key = split_uri(F.col("batch_file"))
+    here = resolved.where((s == scheme) & (host == bucket))
+    hashes = file_hashes(within_key_range(files, "path", here, "batch_file")).withColumnRenamed("path", "_path")
     joined = resolved.join(hashes, F.col("batch_file") == F.col("_path"), "left")
     reason = (F.when(_blank(F.col("batch_file")), "MissingBatchFile")
               .when(_blank(F.col("checksum")), "MissingChecksum")

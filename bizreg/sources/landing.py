@@ -17,10 +17,19 @@ from bizreg.functions.batch_paths import batch_id_in, is_batch_file, run_or_stat
 from bizreg.sizing import broadcast_if_small
 from bizreg.schemas import COMPACTED_LINEAGE_FIELDS, RAW_COLUMNS, RAW_TEXT_COLUMNS, SOURCE_FIELDS
 from bizreg.sources.csv_files import csv_records
+from bizreg.warehouse import HadoopPaths
 
 
-def list_landed(spark: SparkSession, root: str) -> DataFrame:
-    """Every file under ``root`` with its bytes, in the landed-files layout.
+def list_run(spark: SparkSession, root: str, run_id: str) -> DataFrame:
+    """One run's batch files and compacted files under ``root``; other runs' files are not opened."""
+    paths = HadoopPaths(spark)
+    folders = [root, *[f"{root}/compacted/{attempt}" for attempt in paths.list_dirs(f"{root}/compacted")]]
+    found = [f"{folder}/run_id={run_id}" for folder in folders if paths.exists(f"{folder}/run_id={run_id}")]
+    return list_landed(spark, found or root)
+
+
+def list_landed(spark: SparkSession, root: str | list[str]) -> DataFrame:
+    """Every file under ``root`` (one folder or several) with its bytes, in the landed-files layout.
 
     ``binaryFile`` leaves out zero-byte files; a missing file and an empty
     one are told apart by the length column of a listing that has them.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from bizreg.operators import search
 from bizreg.operators.search import SearchFilters
-from bizreg.plans import model_jobs, quality_jobs, serve_jobs
+from bizreg.plans import ingest_jobs, model_jobs, quality_jobs, serve_jobs
 from bizreg.plans.model_jobs import report_model
 
 
@@ -38,3 +38,10 @@ def test_state_filter_reaches_the_scan(spark, sf_small, tmp_path):
 def test_high_water_mark_filter_is_pushed(spark, sf_small):
     plan = _plan(quality_jobs.newer_than(spark, sf_small))
     assert "GreaterThan(_ingested_at," in plan
+
+
+def test_audit_scans_only_the_range_of_the_runs_keys(spark, sf_tiny):
+    for job, column in ((ingest_jobs.validate_artifacts, "path"), (ingest_jobs.reconcile_raw_batches, "_batch_id")):
+        scans = [line for line in _plan(job(spark, sf_tiny)).splitlines() if "FileScan parquet" in line]
+        filters = [line.split("DataFilters: ")[1].split("Format:")[0] for line in scans]
+        assert any(f"{column}#" in f and ">= Subquery" in f.replace("ReusedSubquery", "Subquery") for f in filters), filters
