@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 _VERSION_PREFIX = "v="
 _PART_PREFIX = "part="
+_PART_MARKERS = "_parts"
 _last_stamp = [0]
 
 
@@ -124,8 +125,9 @@ class Warehouse:
     """Versioned Parquet tables under one root folder.
 
     Layout: ``{root}/{table}/v={version}/part={part}/[partition folders]/...``.
-    A version is visible once its ``_COMMITTED`` marker exists; appends add
-    ``part=`` folders, renamed into place after Spark has committed them.
+    A version is visible once its ``_COMMITTED`` marker exists, and a part once
+    ``_parts/part={part}`` does: one small file, written after Spark has
+    committed the part, so that object stores never show half an append.
     Each version keeps its schema in ``_SCHEMA``, so a read restores column
     order and types even for partition columns.
     """
@@ -164,7 +166,7 @@ class Warehouse:
         """Write ``df`` as the new version of ``name``; return its folder."""
         partition_by = partition_by or self.partitioning.get(name)
         version = f"{self.location(name)}/{_VERSION_PREFIX}{self._stamp()}"
-        self._write_part(df, f"{version}/{_PART_PREFIX}{self._stamp()}", partition_by, sort_within)
+        self._add_part(df, version, partition_by, sort_within)
         self.paths.write_text(f"{version}/_SCHEMA", df.schema.json())
         self.paths.write_text(f"{version}/_COMMITTED", "")
         return version
@@ -175,16 +177,19 @@ class Warehouse:
         current = self.current_path(name)
         if current is None:
             return self.write(name, df, partition_by=partition_by)
+        return self._add_part(df, current, partition_by, None)
+
+    def _add_part(self, df: DataFrame, version: str, partition_by, sort_within) -> str:
+        """Write a part folder, then the marker that makes it visible."""
         part = f"{_PART_PREFIX}{self._stamp()}"
-        staging = f"{current}/_staging_{part}"
-        self._write_part(df, staging, partition_by, None)
-        jvm = self.spark.sparkContext._jvm
-        src = jvm.org.apache.hadoop.fs.Path(staging)
-        dst = jvm.org.apache.hadoop.fs.Path(f"{current}/{part}")
-        fs = src.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.rename(src, dst):
-            raise IOError(f"could not publish append to {name}")
-        return f"{current}/{part}"
+        self._write_part(df, f"{version}/{part}", partition_by, sort_within)
+        self.paths.write_text(f"{version}/{_PART_MARKERS}/{part}", "")
+        return f"{version}/{part}"
+
+    def _parts(self, version: str) -> list[str]:
+        """Folders of the visible parts of a version."""
+        names = [f.rsplit("/", 1)[1] for f in self.paths.list_files(f"{version}/{_PART_MARKERS}")]
+        return [f"{version}/{n}" for n in names if n.startswith(_PART_PREFIX) and not n.endswith(".tmp")]
 
     def read(self, name: str) -> DataFrame:
         path = self.current_path(name)
@@ -194,7 +199,7 @@ class Warehouse:
         schema = T.StructType.fromJson(json.loads(stored)) if stored else None
         try:
             with _no_partition_type_inference(self.spark):
-                df = self.spark.read.parquet(path).drop("part")
+                df = self.spark.read.option("basePath", path).parquet(*self._parts(path)).drop("part")
         except AnalysisException:
             # A partitioned write of no rows leaves no data files to read.
             if schema is None:
