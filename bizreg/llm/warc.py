@@ -75,8 +75,8 @@ def _owners(candidates: pd.DataFrame) -> pd.DataFrame:
     candidates = candidates.sort_values("offset")
     record = enclosing_records(candidates["offset"].to_numpy(), candidates["successor"].to_numpy())
     parts = pd.Series(record).map(pd.Series(record).value_counts())
-    return pd.DataFrame({"file": candidates["file"], "offset": candidates["offset"], "record": record,
-                         "parts": parts.to_numpy()})
+    return pd.DataFrame({"file": candidates["file"], "line": candidates["line"], "offset": candidates["offset"],
+                         "record": record, "parts": parts.to_numpy()})
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
@@ -86,21 +86,21 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     file. Per file only offsets meet in one task; texts stay apart. A record
     whose payload holds the opening words is put together from its parts.
     """
+    # Both uses of the chunks read the same list of splits, so their line numbers agree.
     chunks = (spark.read.option("lineSep", MAGIC).text(path)
-              .select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
-                      F.monotonically_increasing_id().alias("line"), "value"))
-    so_far = Window.partitionBy("file").orderBy("block", "line").rowsBetween(Window.unboundedPreceding, -1)
+              .select(F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("line"),
+                      F.col("_metadata.file_block_start").alias("block"), "value"))
     header = F.substring_index("value", "\r\n\r\n", 1)
     length = F.regexp_extract(header, r"(?:^|\n)Content-Length: (\d{1,18})(?:\r|$)", 1)
+    sizes = chunks.select("file", "line", "block", (F.octet_length("value") + len(MAGIC)).alias("size"),
+                          (len(MAGIC) + F.octet_length(header) + 8 + F.nullif(length, F.lit("")).cast("long")).alias("reach"))
+    so_far = Window.partitionBy("file").orderBy("block", "line").rowsBetween(Window.unboundedPreceding, -1)
     # A chunk starts after the opening words; what precedes the first of them in a file is no record.
-    chunks = (chunks.withColumn("offset", F.sum(F.octet_length("value") + len(MAGIC)).over(so_far) - len(MAGIC))
-              .where("offset is not null"))
-    candidates = chunks.select("file", "offset", F.coalesce(
-        F.col("offset") + len(MAGIC) + F.octet_length(header) + 8 + F.nullif(length, F.lit("")).cast("long"),
-        F.lit(-1)).alias("successor"))
-    owners = (candidates.groupBy("file").applyInPandas(_owners, "file string, offset long, record long, parts long")
+    candidates = (sizes.withColumn("offset", F.sum("size").over(so_far) - len(MAGIC)).where("offset is not null")
+                  .select("file", "line", "offset", F.coalesce(F.col("offset") + F.col("reach"), F.lit(-1)).alias("successor")))
+    owners = (candidates.groupBy("file").applyInPandas(_owners, "file string, line long, offset long, record long, parts long")
               .where("record >= 0"))
-    owned = chunks.select("file", "offset", "value").join(owners, ["file", "offset"])
+    owned = chunks.select("file", "line", "value").join(owners, ["file", "line"])
     whole = owned.where("parts = 1").select("file", "record", "value")
     parts = F.array_sort(F.collect_list(F.struct("offset", "value")))
     joined = owned.where("parts > 1").groupBy("file", "record").agg(F.array_join(parts["value"], MAGIC).alias("value"))
