@@ -9,7 +9,8 @@ threshold. Steps:
    second one, shifted by one place per coordinate, ranks them; the smallest
    ranks form the signature. Equal sets are one node from here on.
 2. **Banding.** Nodes that agree on all rows of a band share a bucket. At a
-   similarity of 0.85 a pair shares no bucket once in 50 million times.
+   similarity of 0.85 a pair shares no bucket once in 50 million times, at 0.8
+   once in 300,000.
 3. **Stars.** Every bucket member is compared with the bucket's two leaders: the
    members with the most company over all their buckets, which are the least
    edited texts of a large family. A bucket of n costs 2n comparisons, and a
@@ -99,22 +100,22 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], names=["node", "shingles"])
 
 
-def _close_enough(n: Column, m: Column) -> Column:
+def _close_enough(n: Column, m: Column, threshold: Fraction) -> Column:
     """Whether sets of these sizes can reach the threshold at all."""
-    return F.least(n, m) * THRESHOLD.denominator >= F.greatest(n, m) * THRESHOLD.numerator
+    return F.least(n, m) * threshold.denominator >= F.greatest(n, m) * threshold.numerator
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _confirmed(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Those of ``pairs (a, b)`` whose whole sets reach the threshold."""
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("right"))
     both = F.size(F.array_intersect("left", "right"))
     either = F.size("left") + F.size("right") - both
     return (pairs.join(left, "a").join(right, "b")
-            .where(both * THRESHOLD.denominator >= either * THRESHOLD.numerator).select("a", "b"))
+            .where(both * threshold.denominator >= either * threshold.numerator).select("a", "b"))
 
 
-def _stars(shared: DataFrame) -> DataFrame:
+def _stars(shared: DataFrame, threshold: Fraction) -> DataFrame:
     """Pairs ``(a, b)`` of the members of ``shared (bucket, node, n, members)`` with their buckets' leaders.
 
     One leader has an even node number and one an odd, so that both come from one
@@ -127,25 +128,25 @@ def _stars(shared: DataFrame) -> DataFrame:
                .agg(F.max(F.when(is_odd, rank)).alias("odd"), F.max(F.when(~is_odd, rank)).alias("even"))
                .select("bucket", F.explode(F.array_compact(F.array("odd", "even"))).alias("leader")))
     return (shared.join(leaders, "bucket")
-            .where((F.col("node") != F.col("leader.node")) & _close_enough(F.col("n"), F.col("leader.n")))
+            .where((F.col("node") != F.col("leader.node")) & _close_enough(F.col("n"), F.col("leader.n"), threshold))
             .select(F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b")).distinct())
 
 
-def _pairs_by_rare_shingles(sets: DataFrame, labels: DataFrame) -> DataFrame:
+def _pairs_by_rare_shingles(sets: DataFrame, labels: DataFrame, threshold: Fraction) -> DataFrame:
     """Pairs of nodes in different components that can be similar enough, found through rare shingles.
 
     Shingles are ordered by how few sets hold them. If the first shingle that
     two sets share stands at place i of n and j of m, they share at most
     min(n - i, m - j), and the threshold asks for t/(1+t) of n + m.
     """
-    share = THRESHOLD / (1 + THRESHOLD)
+    share = threshold / (1 + threshold)
     each = sets.join(labels, "node").select("node", "component", F.size("shingles").alias("n"),
                                             F.explode("shingles").alias("shingle"))
     common = each.groupBy("shingle").agg(F.count("*").alias("held_by"))
     order = Window.partitionBy("node").orderBy("held_by", "shingle")
     front = (each.join(common, "shingle").withColumn("place", F.row_number().over(order) - 1)
              .where((F.col("held_by") > 1)
-                    & ((F.col("n") - F.col("place")) * THRESHOLD.denominator >= F.col("n") * THRESHOLD.numerator))
+                    & ((F.col("n") - F.col("place")) * threshold.denominator >= F.col("n") * threshold.numerator))
              .select("shingle", "node", "component", "n", "place"))
     front = stored(front, "rare-shingles")
     mixed = (front.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
@@ -159,7 +160,7 @@ def _pairs_by_rare_shingles(sets: DataFrame, labels: DataFrame) -> DataFrame:
             .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct())
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, threshold: Fraction = THRESHOLD) -> DataFrame:
     """Group ``docs (doc_id, text)`` into near-duplicate components, one row per document.
 
     Columns: ``doc_id``, ``text_hash`` (xxhash64 of the text, which tells apart
@@ -167,7 +168,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     doc_id reachable over links, its own included) and ``kept`` (whether the
     document is that one). A null or blank text has no shingles and is linked
     with nothing; a null doc_id takes part in links but never names a
-    component that has another id. Other columns are ignored.
+    component that has another id. Other columns are ignored. Documents are
+    linked from a similarity of ``threshold`` on; the bands suit 0.8 and above.
     """
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     marked = stored(texts.mapInArrow(
@@ -182,14 +184,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     shared = stored(entries.join(crowded, "bucket"), "shared-buckets")
     sets = _sets_of(texts, classes.join(shared.select("node").distinct(), "node", "left_semi"))
 
-    links = stored(_confirmed(_stars(shared), sets), "star-links")
+    links = stored(_confirmed(_stars(shared, threshold), sets, threshold), "star-links")
     labels = connected_components(links)
 
     labelled = shared.join(labels, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
     mixed = (labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low <> high").select("bucket"))
     open_nodes = labelled.join(mixed, "bucket", "left_semi").select("node", "component").distinct()
-    more = stored(_confirmed(_pairs_by_rare_shingles(sets, open_nodes), sets), "rare-links")
+    more = stored(_confirmed(_pairs_by_rare_shingles(sets, open_nodes, threshold), sets, threshold), "rare-links")
     if not more.isEmpty():
         labels = connected_components(links.unionByName(more))
 
@@ -210,9 +212,10 @@ def _sets_of(texts: DataFrame, wanted: DataFrame) -> DataFrame:
                   "shingle-sets")
 
 
-def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, threshold: Fraction = THRESHOLD) -> DataFrame:
     """The documents that stand for their component, with all their columns; exact repeats of a row go too."""
-    kept = near_duplicates(docs).where("kept").select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")).distinct()
+    kept = (near_duplicates(docs, threshold).where("kept")
+            .select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")).distinct())
     keyed = docs.withColumn("_text_hash", F.xxhash64("text"))
     return (keyed.join(kept, (F.col("_text_hash") == F.col("hash")) & F.col("doc_id").eqNullSafe(F.col("id")), "left_semi")
             .dropDuplicates(["doc_id", "_text_hash"]).select(docs.columns))

@@ -7,12 +7,15 @@ is written as Parquet and read back as the next stage's documents.
 from __future__ import annotations
 
 import os
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bizreg.llm import decontaminate, language_id, near_dedup, packing, pseudonyms
 from bizreg.llm.work_tables import stored
 
+NEAR_DUPLICATE = Fraction(8, 10)  # similarity from which only one of two documents is worth training on
+
 
 def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Predict every document's language, which becomes its ``lang``; texts in no language go."""
@@ -23,7 +26,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each near-duplicate component."""
-    return near_dedup.drop_near_duplicates(docs)
+    return near_dedup.drop_near_duplicates(docs, NEAR_DUPLICATE)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
