@@ -15,6 +15,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 WINDOW_BYTES = 256
 WIDTHS = (2, 3, 4)
@@ -160,6 +161,12 @@ def labelled_sample(docs: DataFrame) -> tuple[list[str], list[str]]:
     return [r["passage"] for r in rows], [r["lang"] for r in rows]
 
 
+@F.pandas_udf(BooleanType())
+def has_letters(texts: pd.Series) -> pd.Series:
+    """Whether a text holds a letter; false for a null text."""
+    return texts.map(lambda text: bool(text and _LETTER.search(text))).astype(bool)
+
+
 def with_language(docs: DataFrame, net: ByteNetwork) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score``, judged from ``text`` alone. Columns of these names are replaced."""
     @F.pandas_udf("lang_pred string, score double")

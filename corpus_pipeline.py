@@ -18,8 +18,14 @@ NEAR_DUPLICATE = Fraction(8, 10)  # similarity from which only one of two docume
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Predict every document's language, which becomes its ``lang``; texts in no language go."""
-    judged = language_id.with_language(docs, language_id.trained_on(docs))
+    """Predict every document's language, which becomes its ``lang``; texts in no language go.
+
+    Without labels to learn from, documents keep the ``lang`` they have, and only texts without letters go.
+    """
+    net = language_id.trained_on(docs)
+    if not net.languages:
+        return docs.where(language_id.has_letters("text"))
+    judged = language_id.with_language(docs, net)
     return (judged.where(judged["lang_pred"] != language_id.UNKNOWN)
             .withColumn("lang", judged["lang_pred"]).select(docs.columns))
 

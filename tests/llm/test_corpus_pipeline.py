@@ -11,3 +11,11 @@ def test_near_copies_from_four_fifths_on_go(spark):
     docs = spark.createDataFrame([(i, " ".join(w)) for i, w in copies.items()], "doc_id long, text string")
     kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
     assert sorted(r["doc_id"] for r in kept.collect()) == [1, 3]  # 81/99 is above 0.8, 79/101 below
+
+
+def test_documents_without_any_label_stay(spark):
+    rows = [(1, "plain words", None), (2, "été", None), (3, "12 _ 3!", None), (4, "", None), (5, None, None), (None, "x", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.identify_languages(spark, docs, "")
+    assert {tuple(r) for r in kept.collect()} == {rows[0], rows[1], rows[5]}
+    assert corpus_pipeline.identify_languages(spark, docs.where("text is null"), "").count() == 0
