@@ -30,6 +30,7 @@ from bizreg.llm.work_tables import stored
 SEQUENCE_TOKENS = 2048
 SEPARATOR_ID = 0
 BLOCK_PIECES = 4096
+BLOCK_SEQUENCES = 512  # a block of short pieces holds more of them, to fill so many sequences beside its last one
 ISLANDS = 3
 EPOCHS = 2
 GENERATIONS = 6
@@ -80,6 +81,11 @@ def fewest_possible(lengths: np.ndarray, capacity: int) -> int:
     return int(np.max(len(ordered) - half + -(-rest // capacity), initial=0))
 
 
+def block_count(pieces: int, tokens: int, capacity: int) -> int:
+    """Into how many blocks to deal the pieces: each leaves one sequence part-filled, so none may be small."""
+    return max(1, min(-(-pieces // BLOCK_PIECES), tokens // (BLOCK_SEQUENCES * capacity)))
+
+
 def _fitness(solution: Solution, lengths: list[int], capacity: int) -> tuple[int, float]:
     """Fewer sequences first, then fuller ones."""
     return -len(solution), sum((sum(map(lengths.__getitem__, g)) / capacity) ** 2 for g in solution)
@@ -209,7 +215,8 @@ def pack(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TOKENS,
     pieces = stored(tokenized_pieces(docs, tokenizer_file, capacity)
                     .withColumn("row_id", F.monotonically_increasing_id()), "token-pieces")
     short = pieces.where(F.col("length") < capacity)
-    n_blocks = max(1, -(-short.count() // BLOCK_PIECES))
+    total = short.agg(F.count("*").alias("pieces"), F.coalesce(F.sum("length"), F.lit(0)).alias("tokens")).first()
+    n_blocks = block_count(total["pieces"], total["tokens"], capacity)
     blocks = (short.groupBy(F.pmod(F.xxhash64("row_id"), F.lit(n_blocks)).alias("block"))
               .agg(F.collect_list(F.struct("row_id", F.col("length").cast("int").alias("length"))).alias("items"))
               .select("block", F.explode(F.sequence(F.lit(0), F.lit(ISLANDS - 1))).alias("island"),

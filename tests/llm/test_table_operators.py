@@ -58,6 +58,13 @@ def test_packing_places_every_piece(spark, rows):
     assert got.select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()
 
 
+def test_short_documents_fill_their_sequences(spark):
+    docs = spark.range(0, 12_500, 1, 4).selectExpr("id as doc_id", "'word' as text")
+    got = packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    size = got.agg(F.count("*").alias("pieces"), F.sum("length").alias("tokens"), F.countDistinct("sequence_id").alias("n")).first()
+    assert size["pieces"] == 12_500 and size["n"] == -(-size["tokens"] // 2048)
+
+
 def test_contamination_spans(spark):
     item = " ".join(f"q{i}" for i in range(20))
     docs = [(1, f"x y {item.upper()}! z", "a"), (2, " ".join(item.split()[:12]), "a"), (3, "Two words", "a"), (4, None, "a"), (5, "é É", "a")]
