@@ -94,6 +94,15 @@ def test_url_rules_and_templates(spark):
     assert len(got) == 8 and all(r["rule"] is None and r["verdict"] == "allow" for r in got if r["page_id"] > 3)
 
 
+def test_templates_reject_unlisted_urls(spark):
+    paths = ["p/1/view", "p/2/view", "p/3/view", "p/4/view", "q/4/view", "p/4/edit"]
+    urls = [(i, f"http://x.org/{path}") for i, path in enumerate(paths)]
+    rules = {f"x.org/p/{i}/": "block" for i in (1, 2, 3)}
+    got = url_filter.judge_urls(spark.createDataFrame(urls, "page_id long, url string"), rules).collect()
+    assert {r["page_id"]: (r["rule"] is None, r["verdict"]) for r in got if r["page_id"] > 2} == {
+        3: (True, "block"), 4: (True, "allow"), 5: (True, "allow")}
+
+
 def test_quality_of_odd_rows(spark, rows):
     got = quality_rules.judge_quality(spark.createDataFrame([(i, t, "x") for i, t in rows], DOCS)).collect()
     assert len(got) == len(rows)
