@@ -16,7 +16,7 @@ from bizreg.llm.work_tables import stored
 
 #: Host suffix and path prefix, and what becomes of URLs under them.
 RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
-LEVELS = ["s1", "s2", "s3"]  # path segments told apart; deeper ones share their parent's template
+LEAST_LEVELS = 3  # path segments told apart, or one more than the deepest rule has; deeper ones share their parent's template
 REJECTED_PURITY = 0.8
 DIFFERENT_AT = 1.96  # standard errors
 WILDCARD, MERGED = "*", "+"
@@ -41,16 +41,22 @@ def matching_rule(rules: dict[str, str]) -> Column:
     return found
 
 
-def _segments() -> dict[str, Column]:
+def path_levels(rules: dict[str, str]) -> list[str]:
+    """A column name for each path segment that the tree tells apart."""
+    deepest = max((sum(s != "" for s in rule.split("/")[1:]) for rule in rules), default=0)
+    return [f"s{i}" for i in range(1, max(LEAST_LEVELS, deepest + 1) + 1)]
+
+
+def _segments(levels: list[str]) -> dict[str, Column]:
     """The path's leading segments, with those that hold a digit as wildcards; empty where the path is shorter."""
     parts = F.filter(F.split("path", "/"), lambda s: s != "")
     return {name: F.when(F.coalesce(F.get(parts, F.lit(i)), F.lit("")).rlike("[0-9]"), WILDCARD)
-            .otherwise(F.coalesce(F.get(parts, F.lit(i)), F.lit(""))) for i, name in enumerate(LEVELS)}
+            .otherwise(F.coalesce(F.get(parts, F.lit(i)), F.lit(""))) for i, name in enumerate(levels)}
 
 
-def _merge_similar(tree: DataFrame, level: int) -> DataFrame:
+def _merge_similar(tree: DataFrame, levels: list[str], level: int) -> DataFrame:
     """Give branches of one level a common name where their labels agree with all their siblings' taken together."""
-    parent, name = ["host", *[f"t_{s}" for s in LEVELS[:level]]], LEVELS[level]
+    parent, name = ["host", *[f"t_{s}" for s in levels[:level]]], levels[level]
     branches = tree.groupBy(*parent, name).agg(F.sum("blocked").alias("b"), F.sum("labelled").alias("n"))
     whole = branches.where("n > 0").groupBy(*parent).agg((F.sum("b") / F.sum("n")).alias("rate"), F.count("*").alias("siblings"))
     error = F.sqrt(F.col("rate") * (1 - F.col("rate")) / F.col("n"))
@@ -69,22 +75,23 @@ def judge_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
     ``verdict``: the rule's, else ``block`` for a rejected template, else
     ``allow``. Equal URLs get equal verdicts; rows are never dropped.
     """
+    levels = path_levels(rules)
     judged = F.lit(None).cast("string")
     for rule, outcome in rules.items():
         judged = F.when(F.col("rule") == rule, outcome).otherwise(judged)
     urls = (pages.select("page_id", *[c.alias(n) for n, c in url_parts(F.col("url")).items()])
-            .withColumn("rule", matching_rule(rules)).withColumn("ruled", judged).withColumns(_segments()))
-    tree = stored(urls.groupBy("host", *LEVELS).agg(F.count_if(F.col("ruled") == "block").alias("blocked"),
+            .withColumn("rule", matching_rule(rules)).withColumn("ruled", judged).withColumns(_segments(levels)))
+    tree = stored(urls.groupBy("host", *levels).agg(F.count_if(F.col("ruled") == "block").alias("blocked"),
                                                     F.count("ruled").alias("labelled")), "path-tree")
-    for level in range(len(LEVELS)):
-        tree = _merge_similar(tree, level)
-    names = [f"t_{s}" for s in LEVELS]
+    for level in range(len(levels)):
+        tree = stored(_merge_similar(tree, levels, level), "path-tree")
+    names = [f"t_{s}" for s in levels]
     purity = (F.sum("blocked") + 1) / (F.sum("labelled") + 2)
     templates = tree.groupBy("host", *names).agg(purity.alias("purity"))
     leaves = stored(tree.join(templates, ["host", *names])
-                    .select("host", *LEVELS, F.concat_ws("/", "host", *names).alias("template"), "purity"), "templates")
+                    .select("host", *levels, F.concat_ws("/", "host", *names).alias("template"), "purity"), "templates")
     verdict = F.coalesce("ruled", F.when(F.col("purity") >= REJECTED_PURITY, "block").otherwise("allow"))
-    return (urls.join(leaves, ["host", *LEVELS])
+    return (urls.join(leaves, ["host", *levels])
             .select("page_id", "host", "path", "rule", verdict.alias("verdict"), "template", "purity"))
 
 

@@ -103,6 +103,13 @@ def test_templates_reject_unlisted_urls(spark):
         3: (True, "block"), 4: (True, "allow"), 5: (True, "allow")}
 
 
+def test_templates_reach_as_deep_as_the_rules(spark):
+    paths = [*[f"a/b/c/bad/{i}" for i in range(8)], "a/b/c/good/1"]
+    urls = [(i, f"http://x.org/{path}") for i, path in enumerate(paths)]
+    got = url_filter.judge_urls(spark.createDataFrame(urls, "page_id long, url string"), {"x.org/a/b/c/bad/": "block"}).collect()
+    assert {r["page_id"] for r in got if r["verdict"] == "allow"} == {8}
+
+
 def test_quality_of_odd_rows(spark, rows):
     got = quality_rules.judge_quality(spark.createDataFrame([(i, t, "x") for i, t in rows], DOCS)).collect()
     assert len(got) == len(rows)
