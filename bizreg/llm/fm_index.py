@@ -64,17 +64,24 @@ class FMIndex:
         symbols = np.arange(len(self.alphabet) + 1)
         self._shift = self._first[:-1] - self._tree.descend(symbols, np.zeros_like(symbols))
 
-    def search(self, patterns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The interval of sorted suffixes that begin with each row of ``patterns``; empty if there are none."""
+    def search(self, patterns: np.ndarray, enough: int = 0) -> tuple[np.ndarray, np.ndarray]:
+        """The interval of sorted suffixes that begin with each row of ``patterns``; empty if there are none.
+
+        Patterns are matched from their ends. One that is down to ``enough``
+        suffixes is not matched further, so its interval may be that of its end only.
+        """
         symbols = np.searchsorted(self.alphabet, patterns)
         known = (symbols < len(self.alphabet)) & (self.alphabet[np.minimum(symbols, len(self.alphabet) - 1)] == patterns)
-        symbols = np.where(known, symbols + 1, 0)
-        last = symbols[:, -1]
-        low, high = self._first[last], self._first[last + 1]
-        for column in symbols.T[-2::-1]:
-            shift = self._shift[column]
-            low, high = shift + self._tree.descend(column, low), shift + self._tree.descend(column, high)
-        return low, np.where(known.all(axis=1), np.maximum(low, high), low)
+        symbols = np.where(known, symbols + 1, 0).T
+        low, high = self._first[symbols[-1]], self._first[symbols[-1] + 1]
+        high = np.where(known.all(axis=1), high, low)
+        for column in symbols[-2::-1]:
+            going = np.flatnonzero(high - low > enough)
+            ahead = column[going]
+            shift = self._shift[ahead]
+            low[going] = shift + self._tree.descend(ahead, low[going])
+            high[going] = shift + self._tree.descend(ahead, high[going])
+        return low, high
 
 
 def _suffix_order(text: np.ndarray, depth: int) -> np.ndarray:

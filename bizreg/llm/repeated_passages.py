@@ -105,15 +105,19 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def first_documents(texts: list[np.ndarray], doc_ids: np.ndarray) -> list[np.ndarray]:
     """For each window of each text, the smallest of ``doc_ids`` whose text holds it."""
     index = FMIndex(texts, WINDOW_WORDS)
-    sizes = [len(t) - WINDOW_WORDS + 1 for t in texts]
-    patterns = np.concatenate([np.lib.stride_tricks.sliding_window_view(t, WINDOW_WORDS) for t in texts])
-    low, high = index.search(patterns)
-    starts, which = np.unique(low, return_inverse=True)  # intervals of equal length patterns never overlap
-    ends = np.zeros_like(starts)
-    ends[which] = high
-    by_place = np.append(doc_ids[index.text_of], np.iinfo(np.int64).max)
-    first = np.minimum.reduceat(by_place, np.stack((starts, ends), axis=1).ravel())[::2]
-    return np.split(first[which], np.cumsum(sizes)[:-1])
+    sizes = np.array([len(t) for t in texts]) - WINDOW_WORDS + 1
+    # A text has WINDOW_WORDS - 1 more words than windows, so this many starts are passed over at the end of each.
+    starts = np.arange(sizes.sum()) + np.repeat(np.arange(len(texts)) * (WINDOW_WORDS - 1), sizes)
+    patterns = np.lib.stride_tricks.sliding_window_view(np.concatenate(texts), WINDOW_WORDS)[starts]
+    low, high = index.search(patterns, enough=1)
+    firsts = np.repeat(doc_ids, sizes)  # a window that is down to one place has only its own
+    more = np.flatnonzero(high - low > 1)
+    if len(more):
+        starts, one, which = np.unique(low[more], return_index=True, return_inverse=True)  # these intervals never overlap
+        by_place = np.append(doc_ids[index.text_of], np.iinfo(np.int64).max)
+        bounds = np.stack((starts, high[more][one]), axis=1).ravel()
+        firsts[more] = np.minimum.reduceat(by_place, bounds)[::2][which]
+    return np.split(firsts, np.cumsum(sizes)[:-1])
 
 
 def _searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
