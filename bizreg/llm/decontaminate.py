@@ -1,8 +1,8 @@
 """Find and remove benchmark text in training documents, with Spark SQL functions only.
 
 Benchmark items are cut into windows of 13 normalised words (a shorter item is
-one window). A bitmap of the windows' hashes, whose size is fixed, goes into
-every scan task: a document's own windows are hashed in place and nearly all
+one window). A bitmap of the windows' hashes, of 16 MB at most, goes into every
+scan task: a document's own windows are hashed in place and nearly all
 drop out there. The few that remain carry their words, so the join with the
 benchmark windows compares texts, not hashes. Documents are read once and only
 hits are shuffled.
@@ -19,7 +19,7 @@ from bizreg.sizing import broadcast_if_small
 from bizreg.llm.work_tables import stored
 
 WINDOW_WORDS = 13
-BITMAP_SLOTS = 1 << 19  # one byte each
+FEWEST_SLOTS, MOST_SLOTS = 1 << 19, 1 << 24  # of the bitmap, one byte each
 BROADCAST_WINDOWS = 200_000  # beyond this many benchmark windows the hits join by shuffle
 CONTAMINATED_SHARE = 20  # a document is contaminated when one word in 20 is hit
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -52,15 +52,20 @@ def _given(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
-def _slot(hashed: Column) -> Column:
-    return F.pmod(hashed, F.lit(BITMAP_SLOTS)).cast("int")
+def _slot(hashed: Column, slots: int) -> Column:
+    return F.pmod(hashed, F.lit(slots)).cast("int")
+
+
+def slot_count(windows: int) -> int:
+    """Slots for so many windows: eight each, within the bitmap's bounds, so that few other hashes fall on a taken one."""
+    return min(MOST_SLOTS, max(FEWEST_SLOTS, 1 << (8 * windows).bit_length()))
 
 
 def _bitmap(windows: DataFrame) -> bytes:
-    """A byte per slot that some window's hash falls on."""
+    """A byte per slot, set where some window's hash falls on it."""
     hashes = F.transform(F.split("window", " "), lambda w: F.xxhash64(w))
-    taken = bytearray(BITMAP_SLOTS)
-    for (slot,) in windows.select(_slot(F.xxhash64(hashes))).distinct().collect():
+    taken = bytearray(slot_count(windows.count()))
+    for (slot,) in windows.select(_slot(F.xxhash64(hashes), len(taken))).distinct().collect():
         taken[slot] = 1
     return bytes(taken)
 
@@ -76,13 +81,14 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     windows = stored(benchmark_windows(benchmark), "benchmark-windows")
     widths = [r["width"] for r in windows.select("width").distinct().orderBy("width").collect()]  # 13 at most
-    bitmap = F.lit(_bitmap(windows))
+    taken = _bitmap(windows)
+    bitmap = F.lit(taken)
 
     def suspects(words: Column, hashes: Column, width: int) -> Column:
         # An empty range would count down, so texts shorter than the window get an empty list first.
         starts = F.when(F.size(words) >= width, F.sequence(F.lit(1), F.size(words) - width + 1)).otherwise(
             F.array().cast("array<int>"))
-        marked = F.filter(starts, lambda at: F.substring(bitmap, _slot(_window_hash(hashes, at, width)) + 1, 1)
+        marked = F.filter(starts, lambda at: F.substring(bitmap, _slot(_window_hash(hashes, at, width), len(taken)) + 1, 1)
                           == F.lit(b"\x01"))
         return F.transform(marked, lambda at: F.struct(
             (at - 1).alias("start"), F.lit(width).alias("width"), F.array_join(F.slice(words, at, width), " ").alias("window")))
@@ -122,10 +128,11 @@ def _extend(spans: Column, hit: Column) -> Column:
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without contaminated rows, with all their columns."""
     found = (find_contamination(docs, benchmark).where("contaminated")
-             .select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")).distinct())
-    keyed = docs.withColumn("_text_hash", F.xxhash64("text"))
-    return keyed.join(found, (F.col("_text_hash") == F.col("hash")) & F.col("doc_id").eqNullSafe(F.col("id")),
-                      "left_anti").select(docs.columns)
+             .select(F.col("doc_id").alias("found_id"), F.col("text_hash").alias("found_hash")).distinct())
+    # Whole rows travel in one column, so that names of theirs cannot clash with the keys.
+    keyed = docs.select(F.col("doc_id").alias("key_id"), F.xxhash64("text").alias("key_hash"), F.struct("*").alias("row"))
+    return keyed.join(found, (F.col("key_hash") == F.col("found_hash")) & F.col("key_id").eqNullSafe(F.col("found_id")),
+                      "left_anti").select("row.*")
 
 
 def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

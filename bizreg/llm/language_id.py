@@ -9,11 +9,12 @@ prediction averages all its windows, so every byte counts.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
@@ -26,7 +27,7 @@ SAMPLES_PER_DOC = 3
 TRAINING_STEPS = 400
 BATCH = 96
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = re.compile(r"[^\W\d_]")  # and some numbers
 _CHUNK = 2048
 
 
@@ -136,7 +137,7 @@ def predict(net: ByteNetwork, texts: list[str | None]) -> tuple[list[str], np.nd
 
     held = 0
     for i, text in enumerate(texts):
-        if text and _LETTER.search(text):
+        if has_letter(text):
             pending.append((i, windows_of(text)))
             held += len(pending[-1][1])
             if held >= _CHUNK:
@@ -146,6 +147,11 @@ def predict(net: ByteNetwork, texts: list[str | None]) -> tuple[list[str], np.nd
     return names, scores
 
 
+def has_letter(text: str | None) -> bool:
+    """Whether a text holds a letter; numbers such as a half or a raised two are none."""
+    return bool(text) and any(m[0].isalpha() for m in _LETTER.finditer(text))
+
+
 def labelled_sample(docs: DataFrame) -> tuple[list[str], list[str]]:
     """Short random passages of about ``TRAINING_DOCS_PER_LANGUAGE`` documents ``(doc_id, text, lang)`` per language."""
     docs = docs.where("lang is not null and length(text) > 0")
@@ -164,18 +170,18 @@ def labelled_sample(docs: DataFrame) -> tuple[list[str], list[str]]:
 @F.pandas_udf(BooleanType())
 def has_letters(texts: pd.Series) -> pd.Series:
     """Whether a text holds a letter; false for a null text."""
-    return texts.map(lambda text: bool(text and _LETTER.search(text))).astype(bool)
+    return texts.map(has_letter).astype(bool)
 
 
-def with_language(docs: DataFrame, net: ByteNetwork) -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score``, judged from ``text`` alone. Columns of these names are replaced."""
+def language_of(net: ByteNetwork) -> Callable[[str], Column]:
+    """A function of a text column: its language and the score, as a struct ``lang_pred, score``."""
     @F.pandas_udf("lang_pred string, score double")
     def judge(texts: pd.Series) -> pd.DataFrame:
         names, scores = predict(net, texts.tolist())
         return pd.DataFrame({"lang_pred": names, "score": scores})
 
-    judged = docs.withColumn("_judged", judge("text"))
-    return judged.withColumns({"lang_pred": F.col("_judged.lang_pred"), "score": F.col("_judged.score")}).drop("_judged")
+    # Spark copies an expression into the filters on its result, and would judge every text twice; not one marked so.
+    return judge.asNondeterministic()
 
 
 def held_out(doc_id: str = "doc_id"):
@@ -192,5 +198,5 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's predicted language: ``doc_id, held_out, lang_pred, score``."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     net = trained_on(docs)
-    return (with_language(docs.select("doc_id", "text"), net)
-            .select("doc_id", held_out().alias("held_out"), "lang_pred", "score"))
+    return (docs.select("doc_id", held_out().alias("held_out"), language_of(net)("text").alias("judged"))
+            .select("doc_id", "held_out", "judged.*"))

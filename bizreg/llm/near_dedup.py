@@ -137,7 +137,10 @@ def _pairs_by_rare_shingles(sets: DataFrame, labels: DataFrame, threshold: Fract
 
     Shingles are ordered by how few sets hold them. If the first shingle that
     two sets share stands at place i of n and j of m, they share at most
-    min(n - i, m - j), and the threshold asks for t/(1+t) of n + m.
+    min(n - i, m - j), and the threshold asks for t/(1+t) of n + m. For the
+    smaller set that is at least 2t/(1+t) of its own size, so few of its
+    shingles can be the first, and texts that share a common part which is too
+    small never meet on it.
     """
     share = threshold / (1 + threshold)
     each = sets.join(labels, "node").select("node", "component", F.size("shingles").alias("n"),
@@ -152,12 +155,13 @@ def _pairs_by_rare_shingles(sets: DataFrame, labels: DataFrame, threshold: Fract
     mixed = (front.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low <> high").select("shingle"))
     front = front.join(mixed, "shingle")
-    a, b = front.alias("a"), front.alias("b")
+    a = front.where((F.col("n") - F.col("place")) * share.denominator >= 2 * F.col("n") * share.numerator).alias("a")
+    b = front.alias("b")
     possible = F.least(F.col("a.n") - F.col("a.place"), F.col("b.n") - F.col("b.place"))
-    return (a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.node") < F.col("b.node"))
+    return (a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.struct("a.n", "a.node") < F.struct("b.n", "b.node"))
                    & (F.col("a.component") != F.col("b.component"))
                    & (possible * share.denominator >= (F.col("a.n") + F.col("b.n")) * share.numerator))
-            .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct())
+            .select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct())
 
 
 def near_duplicates(docs: DataFrame, threshold: Fraction = THRESHOLD) -> DataFrame:
@@ -215,10 +219,11 @@ def _sets_of(texts: DataFrame, wanted: DataFrame) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame, threshold: Fraction = THRESHOLD) -> DataFrame:
     """The documents that stand for their component, with all their columns; exact repeats of a row go too."""
     kept = (near_duplicates(docs, threshold).where("kept")
-            .select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")).distinct())
-    keyed = docs.withColumn("_text_hash", F.xxhash64("text"))
-    return (keyed.join(kept, (F.col("_text_hash") == F.col("hash")) & F.col("doc_id").eqNullSafe(F.col("id")), "left_semi")
-            .dropDuplicates(["doc_id", "_text_hash"]).select(docs.columns))
+            .select(F.col("doc_id").alias("kept_id"), F.col("text_hash").alias("kept_hash")).distinct())
+    # Whole rows travel in one column, so that names of theirs cannot clash with the keys.
+    keyed = docs.select(F.col("doc_id").alias("key_id"), F.xxhash64("text").alias("key_hash"), F.struct("*").alias("row"))
+    return (keyed.join(kept, (F.col("key_hash") == F.col("kept_hash")) & F.col("key_id").eqNullSafe(F.col("kept_id")), "left_semi")
+            .dropDuplicates(["key_id", "key_hash"]).select("row.*"))
 
 
 def document_components(spark, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import secrets
 from collections.abc import Callable
 from datetime import date
 from functools import lru_cache
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 ROUNDS = 8
-EXAMPLE_KEY = b"example key: give your own"
+KEY_SETTING = "spark.bizreg.pseudonym.key"
 _FIRST_DAY, _DAYS = date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal() - date(1900, 1, 1).toordinal()
 
 _FOUND = re.compile(r"""
@@ -102,13 +103,10 @@ def _refill(pattern: str, digits: str) -> str:
 
 def _card(value: str, cipher: FormatCipher) -> str:
     digits = re.sub(r"\D", "", value)
-    if luhn_digit(digits[:-1]) == digits[-1]:
-        body = cipher.symbols(digits[:-1], "card")
-        return _refill(value, body + luhn_digit(body))
-    while True:  # an invalid number stays invalid, so it never meets a valid one's pseudonym
-        digits = cipher.symbols(digits, "number")
-        if luhn_digit(digits[:-1]) != digits[-1]:
-            return _refill(value, digits)
+    if luhn_digit(digits[:-1]) != digits[-1]:
+        return value  # not a card number
+    body = cipher.symbols(digits[:-1], "card")
+    return _refill(value, body + luhn_digit(body))
 
 
 def _iban(value: str, cipher: FormatCipher) -> str:
@@ -161,8 +159,9 @@ def _secret(value: str, cipher: FormatCipher) -> str:
 
 
 def _digits(value: str, cipher: FormatCipher) -> str:
-    kept = re.match(r"\+\d{1,3}[ .(-]|", value).end()  # the country code stays
-    return value[:kept] + cipher.symbols(value[kept:], "digits")
+    digits = re.sub(r"\D", "", value)
+    kept = 1 if value[0] == "+" else 0  # no country code begins with a zero
+    return _refill(value, digits[:kept] + cipher.symbols(digits[kept:], "digits"))
 
 
 _REPLACE = {"secret": _secret, "email": _email, "iban": _iban, "date": _date, "ip": _ip, "phone": _digits,
@@ -190,6 +189,15 @@ def pseudonymiser(key: bytes) -> Callable[[str | None], tuple[str | None, int]]:
     return replace
 
 
+def session_key(spark: SparkSession) -> bytes:
+    """The secret key in the session's ``spark.bizreg.pseudonym.key``; without one, a random key that nobody keeps.
+
+    Give a key to keep values linked from one run to the next.
+    """
+    given = spark.conf.get(KEY_SETTING, None)
+    return given.encode() if given else secrets.token_bytes(32)
+
+
 def with_pseudonyms(docs: DataFrame, key: bytes) -> DataFrame:
     """``docs`` with personal data in ``text`` replaced, and ``n_replaced``. Null texts stay null; rows and order stay."""
     @F.pandas_udf(StructType([StructField("text", StringType()), StructField("n", IntegerType())]))
@@ -197,11 +205,12 @@ def with_pseudonyms(docs: DataFrame, key: bytes) -> DataFrame:
         replace = pseudonymiser(key)
         return pd.DataFrame([replace(t) for t in texts], columns=["text", "n"])
 
-    new = docs.withColumn("_new", replaced("text"))
-    return new.withColumns({"text": F.col("_new.text"), "n_replaced": F.col("_new.n")}).drop("_new")
+    new = docs.select(F.struct("*").alias("row"), replaced("text").alias("new"))
+    others = [F.col("new.text").alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns if c != "n_replaced"]
+    return new.select(*others, F.col("new.n").alias("n_replaced"))
 
 
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without personal data: ``doc_id, text, n_replaced``."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    return with_pseudonyms(docs, EXAMPLE_KEY)
+    return with_pseudonyms(docs, session_key(spark))

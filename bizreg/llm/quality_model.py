@@ -8,6 +8,7 @@ share the weights; the chance of reaching each grade follows from the score.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from string import ascii_uppercase
 
 import numpy as np
 import pandas as pd
@@ -22,7 +23,7 @@ TRAINING_DOCS = 12_000  # the training sample's bound, about
 MIN_DOCS_PER_WORD = 4  # rarer words get no weight
 STEPS = 150
 _PUNCTUATION = bytes(32 if chr(b) in "\"'()[]{}.,;:!?#*$%&|<>=_/\\~`^+-" else b for b in range(256))
-_SHAPES = [(b"#*$%&|<>", 0.02), (b"!?", 0.03), (b"AEIOUNRST", 0.15), (b"0123456789", 0.2)]
+_SHAPES = [(b"#*$%&|<>", 0.02), (b"!?", 0.03), (ascii_uppercase.encode(), 0.2), (b"0123456789", 0.2)]
 
 
 def text_features(texts: list[str | None]) -> list[np.ndarray]:

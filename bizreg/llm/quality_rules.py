@@ -9,6 +9,7 @@ its posterior probability of being good reaches one half.
 from __future__ import annotations
 
 from collections.abc import Callable
+from string import ascii_uppercase
 
 import numpy as np
 import pandas as pd
@@ -58,7 +59,7 @@ def text_measures(texts: pd.Series) -> pd.DataFrame:
         text = text or ""
         n_lines, dup_lines = _repeated_lines(text)
         rows.append((len(words), len(text) - sum(map(text.count, WHITE)), sum(map(text.count, SYMBOLS)), dup_lines,
-                     repeated_words(words), n_lines, sum(map(text.count, "AEIOUNRST")), sum(map(text.count, "!?"))))
+                     repeated_words(words), n_lines, sum(map(text.count, ascii_uppercase)), sum(map(text.count, "!?"))))
     return pd.DataFrame(rows, columns=MEASURES)
 
 

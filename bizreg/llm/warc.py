@@ -13,7 +13,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from bizreg.llm.work_tables import stored
 from bizreg.session import new_work_dir
+from bizreg.sizing import broadcast_if_small
 
 MAGIC = "WARC/1.1\r\n"
 MIN_SHARED_BYTES = 100  # smaller payloads are always written out
@@ -80,13 +82,15 @@ def _owners(candidates: pd.DataFrame) -> pd.DataFrame:
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """The records of the uncompressed archives under ``path``: ``file, record, header, payload``.
+    """The records of the uncompressed archives under ``path``: ``file, header, payload``.
 
     Files are split wherever a record could begin, so many tasks read a large
-    file. Per file only offsets meet in one task; texts stay apart. A record
-    whose payload holds the opening words is put together from its parts.
+    file. Where every part of a file is as long as its own header says, the
+    parts are the records, and they are read in place. In a file with any other
+    part, such as a payload that holds the opening words, the chain decides; only
+    the texts of these files are shuffled.
     """
-    # Both uses of the chunks read the same list of splits, so their line numbers agree.
+    # All uses of the chunks read the same list of splits, so their line numbers agree.
     chunks = (spark.read.option("lineSep", MAGIC).text(path)
               .select(F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("line"),
                       F.col("_metadata.file_block_start").alias("block"), "value"))
@@ -94,6 +98,21 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     length = F.regexp_extract(header, r"(?:^|\n)Content-Length: (\d{1,18})(?:\r|$)", 1)
     sizes = chunks.select("file", "line", "block", (F.octet_length("value") + len(MAGIC)).alias("size"),
                           (len(MAGIC) + F.octet_length(header) + 8 + F.nullif(length, F.lit("")).cast("long")).alias("reach"))
+    # Nothing stands before a file's first opening words.
+    doubtful = broadcast_if_small(stored(sizes.where((F.col("size") > len(MAGIC)) & ~F.col("reach").eqNullSafe(F.col("size")))
+                                         .select("file").distinct(), "doubtful-archives"))
+    plain = chunks.where("value <> ''").join(doubtful, "file", "left_anti").select("file", "value")
+    body = F.expr("substring(value, locate('\r\n\r\n', value) + 4)")
+    return (plain.unionByName(_chained(chunks.join(doubtful, "file", "left_semi"), sizes.join(doubtful, "file", "left_semi")))
+            .select("file", header.alias("header"), body.alias("body"))
+            .select("file", "header", F.expr("left(body, length(body) - 4)").alias("payload")))
+
+
+def _chained(chunks: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The records that the chain reaches, ``file, value``. Per file only offsets meet in one task.
+
+    A record whose payload holds the opening words is put together from its parts.
+    """
     so_far = Window.partitionBy("file").orderBy("block", "line").rowsBetween(Window.unboundedPreceding, -1)
     # A chunk starts after the opening words; what precedes the first of them in a file is no record.
     candidates = (sizes.withColumn("offset", F.sum("size").over(so_far) - len(MAGIC)).where("offset is not null")
@@ -101,13 +120,9 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     owners = (candidates.groupBy("file").applyInPandas(_owners, "file string, line long, offset long, record long, parts long")
               .where("record >= 0"))
     owned = chunks.select("file", "line", "value").join(owners, ["file", "line"])
-    whole = owned.where("parts = 1").select("file", "record", "value")
     parts = F.array_sort(F.collect_list(F.struct("offset", "value")))
     joined = owned.where("parts > 1").groupBy("file", "record").agg(F.array_join(parts["value"], MAGIC).alias("value"))
-    body = F.expr("substring(value, locate('\r\n\r\n', value) + 4)")
-    return (whole.unionByName(joined)
-            .select("file", "record", header.alias("header"), body.alias("body"))
-            .select("file", "record", "header", F.expr("left(body, length(body) - 4)").alias("payload")))
+    return owned.where("parts = 1").select("file", "value").unionByName(joined.select("file", "value"))
 
 
 def header_field(name: str) -> Column:

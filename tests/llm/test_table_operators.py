@@ -45,7 +45,9 @@ def test_components_equal_brute_force(spark, rows):
     docs = spark.createDataFrame([(i, t, "x") for i, t in rows], DOCS)
     got = near_dedup.near_duplicates(docs).collect()
     assert sorted(((r["doc_id"], r["n_shingles"], r["component_id"]) for r in got), key=str) == want
-    assert near_dedup.drop_near_duplicates(docs).count() == len({x for x in ids.values()} | {None})
+    clashing = docs.withColumnsRenamed({"doc": "id"}).withColumns({"hash": F.lit(1), "text_hash": F.lit("y")})
+    kept = near_dedup.drop_near_duplicates(clashing)
+    assert kept.columns == clashing.columns and kept.count() == len({x for x in ids.values()} | {None})
     assert near_dedup.near_duplicates(docs.limit(0)).count() == 0
 
 
@@ -75,6 +77,50 @@ def test_contamination_spans(spark):
     assert decontaminate.find_contamination(spark.createDataFrame(docs, DOCS), bench.limit(0)).where("n_hit > 0").count() == 0
 
 
+def _plain_contamination(docs, items):
+    """The rule itself: (n_words, n_hit, items found) of each text."""
+    def words(text):
+        return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", "".join(c.lower() if c.isascii() else c for c in text or ""))
+
+    windows = {}
+    for item, text in items:
+        w = words(text)
+        for k in range(max(1, len(w) - 12) if w else 0):
+            windows.setdefault(tuple(w[k: k + 13]), set()).add(item)
+    out = []
+    for i, text in docs:
+        w, hit, found = words(text), set(), set()
+        for window, names in windows.items():
+            for k in range(len(w) - len(window) + 1):
+                if tuple(w[k: k + len(window)]) == window:
+                    hit.update(range(k, k + len(window)))
+                    found |= names
+        out.append((i, len(w), len(hit), sorted(found), bool(hit) and 20 * len(hit) >= len(w)))
+    return out
+
+
+def test_contamination_equals_a_plain_version(spark):
+    rng = random.Random(8)
+    items = [(k, " ".join(rng.choices("abcdefgh", k=rng.choice([0, 2, 5, 13, 14, 30])))) for k in range(12)]
+    docs = [(k, " ".join(rng.choices("abcdefgh", k=rng.randint(0, 60))) + rng.choice(["", "! ", "-"]) + rng.choice(items)[1].upper())
+            for k in range(80)] + [(None, items[3][1]), (90, None), (91, "Z \u00c9 " * 20_000)]
+    names = "doc_id long, text string, id string, hash int, score double"
+    table = spark.createDataFrame([(*d, "x", 1, 0.5) for d in docs], names)
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    got = decontaminate.find_contamination(table, bench).collect()
+    want = _plain_contamination(docs, items)
+    assert sorted(((r["doc_id"], r["n_words"], r["n_hit"], r["items"], r["contaminated"]) for r in got), key=str) == sorted(want, key=str)
+    kept = decontaminate.drop_contaminated(table, bench)
+    assert kept.columns == table.columns
+    assert sorted((tuple(r) for r in kept.collect()), key=str) == sorted(
+        ((*d, "x", 1, 0.5) for d, w in zip(docs, want, strict=True) if not w[4]), key=str)
+
+
+def test_bitmaps_grow_with_the_windows():
+    sizes = [decontaminate.slot_count(n) for n in (0, 10_000, 200_000, 10**9)]
+    assert sizes == [1 << 19, 1 << 19, 1 << 21, 1 << 24]
+
+
 def test_archives_return_payloads(spark, tmp_path):
     trap = "a WARC/1.1\r\nWARC-Type: response\r\nContent-Length: 3\r\n\r\nabc\r\n\r\nWARC/1.1\r\n" + "é" * 60
     pages = [(1, "u\r\nx", trap), (2, None, None), (3, "v", "WARC/1.1\r\n" * 3), (5, "v", "q" * 200), (6, "w", "q" * 200)]

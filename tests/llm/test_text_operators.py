@@ -69,7 +69,9 @@ def test_pseudonyms_keep_formats_and_links():
     card = re.search(r"\d{4} \d{4} \d{4} \d{4}", new)[0].replace(" ", "")
     assert pseudonyms.luhn_digit(card[:-1]) == card[-1] != ""
     assert re.search(r"[12]\d{3}-\d\d-\d\d", new) and "4111" not in new and "a.b7@" not in new
-    for clean in ("", None, "Version 2.0 of page 12, in 2021.", "2021-02-30"):
+    spellings = [replace(v)[0] for v in ("+1 017 555 7713", "+10175557713", "+1 (017) 555-7713")]
+    assert len({re.sub(r"\D", "", v) for v in spellings}) == 1 and spellings[1] != "+10175557713"
+    for clean in ("", None, "Version 2.0 of page 12, in 2021.", "2021-02-30", "4111 1111 1111 1112", "at 1700000000001 ms"):
         assert replace(clean) == (clean, 0)
     cipher = pseudonyms.FormatCipher(b"k")
     assert sorted(cipher.number(i, 1000, "t") for i in range(1000)) == list(range(1000))
@@ -96,7 +98,7 @@ def test_languages_are_told_apart():
     sounds = {"aa": ["ka", "to", "mi", "ra"], "bb": ["sch", "ei", "ung", "ver"]}
     made = [(" ".join("".join(rng.choices(s, k=3)) for _ in range(40)), lang) for lang, s in sounds.items() for _ in range(60)]
     net = language_id.train([t for t, _ in made[::2]], [v for _, v in made[::2]])
-    names, scores = language_id.predict(net, [t for t, _ in made[1::2]] + ["123 !", None, ""])
+    names, scores = language_id.predict(net, [t for t, _ in made[1::2]] + ["12\u00bd \u00b2!", None, ""])
     assert names == [v for _, v in made[1::2]] + ["und"] * 3
     assert scores[-3:].tolist() == [0, 0, 0] and (scores <= 1).all()
 
