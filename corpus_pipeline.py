@@ -10,6 +10,7 @@ import os
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bizreg.llm import decontaminate, language_id, near_dedup, packing, pseudonyms
 from bizreg.llm.work_tables import stored
@@ -25,9 +26,9 @@ def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
     net = language_id.trained_on(docs)
     if not net.languages:
         return docs.where(language_id.has_letters("text"))
-    judged = language_id.with_language(docs, net)
-    return (judged.where(judged["lang_pred"] != language_id.UNKNOWN)
-            .withColumn("lang", judged["lang_pred"]).select(docs.columns))
+    judged = docs.select(F.struct("*").alias("row"), language_id.language_of(net)("text")["lang_pred"].alias("language"))
+    return (judged.where(F.col("language") != language_id.UNKNOWN)
+            .select(*[F.col("language").alias(c) if c == "lang" else F.col("row")[c].alias(c) for c in docs.columns]))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -42,9 +43,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace personal data in the texts by pseudonyms and count their characters again."""
-    columns = docs.columns
-    new = pseudonyms.with_pseudonyms(docs, pseudonyms.EXAMPLE_KEY)
-    return new.selectExpr(*["cast(length(text) as bigint) as n_chars" if c == "n_chars" else f"`{c}`" for c in columns])
+    new = docs.select(F.struct("*").alias("row"), "text").transform(pseudonyms.with_pseudonyms, pseudonyms.session_key(spark))
+    changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return new.select(*[changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
