@@ -16,6 +16,7 @@ otherwise.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -76,6 +77,12 @@ def number_source_rows(raw: DataFrame) -> DataFrame:
     return raw.withColumn("source_row_number", F.row_number().over(window).cast("int"))
 
 
+def _codes_as_sent(activities: Column) -> Column:
+    """Activity JSON with the numeric codes quoted whose text a parsed number would lose, such as 1e5 or 27.50."""
+    return F.regexp_replace(activities, r'("NIC5DigitId"\s*:\s*)(-?[0-9]+(?:\.[0-9]+(?:[eE][+-]?[0-9]+)?|[eE][+-]?[0-9]+))(?=\s*[,}])',
+                            '$1"$2"')
+
+
 def bronze(raw: DataFrame, loaded_at, keep: tuple[str, ...] = ()) -> DataFrame:
     """Type every RAW row without dropping any.
 
@@ -92,7 +99,7 @@ def bronze(raw: DataFrame, loaded_at, keep: tuple[str, ...] = ()) -> DataFrame:
         day_month_year_date(F.col("registration_date")).alias("registration_date"),
         trimmed_text(F.col("enterprise_name")).alias("enterprise_name"),
         trimmed_text(F.col("communication_address")).alias("communication_address"),
-        parsed_json(F.col("activities")).alias("activities"),
+        parsed_json(_codes_as_sent(F.col("activities"))).alias("activities"),
         F.col("_run_id").alias("run_id"),
         F.col("_batch_id").alias("batch_id"),
         F.col("_source_file").alias("source_file"),
@@ -117,8 +124,8 @@ def rejected_enterprises(bronze_rows: DataFrame) -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
-def latest_enterprise(valid_rows: DataFrame, payload: list[str] | None = None) -> DataFrame:
-    """Newest row per business key (name, state code, district code, date).
+def latest_enterprise(valid_rows: DataFrame, payload: list[str] | None = None, within: list[str] | None = None) -> DataFrame:
+    """Newest row per business key (name, state code, district code, date), and per ``within`` if given.
 
     Newest means latest ``ingested_at``, then larger ``source_offset``,
     ``batch_id`` and ``source_row_number``; the bronze key is unique, so the
@@ -127,12 +134,13 @@ def latest_enterprise(valid_rows: DataFrame, payload: list[str] | None = None) -
     share of the rows is reduced to one row per input partition first.
     NULL key parts group together, as ``groupBy`` does.
     """
+    keys = [*(within or []), *BUSINESS_KEY]
     if payload is None:
-        payload = [c for c in valid_rows.columns if c not in BUSINESS_KEY]
+        payload = [c for c in valid_rows.columns if c not in keys]
     order = F.struct("ingested_at", "source_offset", "batch_id", "source_row_number")
     winner = F.max_by(F.struct(*payload), order).alias("w")
-    return (valid_rows.groupBy(*BUSINESS_KEY).agg(winner)
-            .select(*BUSINESS_KEY, *[F.col(f"w.{c}").alias(c) for c in payload]))
+    return (valid_rows.groupBy(*keys).agg(winner)
+            .select(*keys, *[F.col(f"w.{c}").alias(c) for c in payload]))
 
 
 def enterprise_key() -> Column:
@@ -259,15 +267,18 @@ def typing_failures(bronze_rows_with_raw: DataFrame) -> DataFrame:
 
 
 class ModelTables:
-    """The eight model tables of one build, as lazy DataFrames."""
+    """The eight model tables of one build, as lazy DataFrames.
+
+    ``keep`` may store silver and activities, which all gold tables are built from.
+    """
 
     NAMES = ["bronze_registrations", "silver_enterprises", "silver_activities", "dim_enterprise",
              "dim_geography", "dim_nic_code", "fct_registrations", "bridge_enterprise_activity"]
 
-    def __init__(self, raw: DataFrame, loaded_at):
+    def __init__(self, raw: DataFrame, loaded_at, keep: Callable[[DataFrame, str], DataFrame] = lambda table, name: table):
         self.bronze_registrations = bronze(raw, loaded_at)
-        self.silver_enterprises = silver_enterprises(self.bronze_registrations, loaded_at)
-        self.silver_activities = silver_activities(flatten_activities(self.silver_enterprises), loaded_at)
+        self.silver_enterprises = keep(silver_enterprises(self.bronze_registrations, loaded_at), "silver")
+        self.silver_activities = keep(silver_activities(flatten_activities(self.silver_enterprises), loaded_at), "activities")
         self.dim_enterprise = dim_enterprise(self.silver_enterprises)
         self.dim_geography = dim_geography(self.silver_enterprises)
         self.dim_nic_code = dim_nic_code(self.silver_activities)

@@ -27,14 +27,12 @@ def _status_is_ok(body: Column) -> Column:
     return F.coalesce(is_ok, F.lit(False))  # a missing status, or a body that is no object
 
 
-def check_pages(pages: DataFrame, keep_body: bool = False) -> DataFrame:
-    """Verdict, retryability, record count and total of every attempt.
+def judged_attempts(pages: DataFrame) -> DataFrame:
+    """``pages`` with the parsed body and every attempt's verdict, retryability, record count and total.
 
     ``record_count`` is the length of the body's ``records`` array (not its
     ``count`` field) and ``total`` the body's total; both are set only for a
-    parsed body with status "ok". With ``keep_body`` the parsed body is kept
-    as ``parsed`` for decoding, and its records' source fields as
-    ``decoded``, all text, with numbers as they were sent.
+    parsed body with status "ok".
     """
     parsed = pages.withColumn("parsed", parsed_json(F.col("body")))
     ok_body = parsed.parsed.isNotNull() & _status_is_ok(F.col("parsed"))
@@ -54,7 +52,17 @@ def check_pages(pages: DataFrame, keep_body: bool = False) -> DataFrame:
                .when(~_status_is_ok(F.col("parsed")), "API_RESPONSE_ERROR")
                .when((rc < F.col("request_limit")) & (F.col("request_offset") + rc < tot), "SHORT_PAGE")
                .otherwise("OK"))
-    out = with_counts.withColumn("verdict", verdict).withColumn("retryable", F.col("verdict").isin(RETRYABLE))
+    return with_counts.withColumn("verdict", verdict).withColumn("retryable", F.col("verdict").isin(RETRYABLE))
+
+
+def check_pages(pages: DataFrame, keep_body: bool = False) -> DataFrame:
+    """Verdict, retryability, record count and total of every attempt.
+
+    With ``keep_body`` the parsed body is kept as ``parsed`` for decoding, and
+    its records' source fields as ``decoded``, all text, with numbers as they
+    were sent.
+    """
+    out = judged_attempts(pages)
     cols = ["fetch_id", "verdict", "retryable", "record_count", "total"]
     if keep_body:
         extra = [c for c in pages.columns if c not in cols and c != "body"]

@@ -90,4 +90,13 @@ fact AS (
 bridge AS (
   SELECT a.enterprise_key, n.nic_key, a.nic_code, a.nic_description
   FROM activities a LEFT JOIN nic n ON a.nic_code = n.nic_code
+),
+standard_searches AS (
+  SELECT 'name' AS search, 1 AS requested, d.* FROM dim_enterprise d WHERE lower(enterprise_name) LIKE '%traders%'
+  UNION ALL SELECT 'wildcard', 7, d.* FROM dim_enterprise d WHERE lower(enterprise_name) LIKE '%50%%'
+  UNION ALL SELECT 'state', 2, d.* FROM dim_enterprise d WHERE state_name = (
+    SELECT state_name FROM dim_enterprise WHERE state_name IS NOT NULL GROUP BY state_name ORDER BY count(*) DESC, state_name LIMIT 1)
+  UNION ALL SELECT 'code', 1, d.* FROM dim_enterprise d WHERE enterprise_key IN (
+    SELECT enterprise_key FROM bridge_enterprise_activity WHERE nic_code = (
+      SELECT nic_code FROM bridge_enterprise_activity GROUP BY nic_code ORDER BY count(*) DESC, nic_code LIMIT 1))
 )

@@ -1,3 +1,2 @@
 -- layered
-SELECT enterprise_key, enterprise_name, state_name, district_name
-FROM dim_enterprise WHERE lower(enterprise_name) LIKE '%traders%'
+SELECT search, enterprise_key, enterprise_name, state_name, district_name FROM standard_searches

@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from bizreg.functions import batch_id_of
 from bizreg.operators import manifest as manifest_ops
 from bizreg.operators import pages
-from bizreg.schemas import MANIFEST_SCHEMA
+from bizreg.schemas import MANIFEST_SCHEMA, RAW_TEXT_COLUMNS
 from bizreg.session import new_work_dir
-from bizreg.sources.batch_files import landed_batch_files, write_batch_files
+from bizreg.sources.batch_files import DECODED_FIELDS, landed_batch_files, write_batch_files
+from bizreg.sources.landing import null_text
 from bizreg.warehouse import Warehouse
 
 MANIFEST_OUT = ["batch_id", "run_id", "state", "offset", "record_count", "batch_file", "checksum", "status"]
@@ -37,6 +38,17 @@ def accepted_pages(checked: DataFrame) -> DataFrame:
                     batch_id_of(F.col("run_id"), F.col("state"), F.col("request_offset")).alias("batch_id")))
 
 
+def raw_rows(api_pages: DataFrame, ingested_at) -> DataFrame:
+    """The RAW rows that landing and loading the accepted pages of ``api_pages`` gives; their file is named by its batch."""
+    records = pages.accepted_records(pages.check_pages(api_pages, keep_body=True))
+    batch = batch_id_of(F.col("run_id"), F.col("state"), F.col("request_offset"))
+    return records.select(
+        *[null_text(F.col(d)).alias(c) for d, c in zip(DECODED_FIELDS, RAW_TEXT_COLUMNS)],
+        F.col("run_id").alias("_run_id"), F.col("state").alias("_state"), batch.alias("_batch_id"),
+        F.concat(batch, F.lit(".csv")).alias("_source_file"), F.col("request_offset").alias("_source_offset"),
+        F.lit(ingested_at).cast("timestamp").alias("_ingested_at"))
+
+
 def _landed(spark: SparkSession, root: str, run_ids: list[str]) -> DataFrame:
     return reduce(DataFrame.unionByName, [landed_batch_files(spark, root, r) for r in run_ids])
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from bizreg.operators import model
 from bizreg.plans.settings import REPORT_LOADED_AT
 from bizreg.schemas import RAW_TEXT_COLUMNS
-from bizreg.sources.tables import registry_table
+from bizreg.sources.tables import registry_table, stored
 
 
 def raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +24,11 @@ def report_model(spark: SparkSession, data_dir: str, loaded_at=REPORT_LOADED_AT)
     return model.ModelTables(raw_table(spark, data_dir), loaded_at)
 
 
+def stored_model(spark: SparkSession, data_dir: str) -> model.ModelTables:
+    """As :func:`report_model`, with silver and activities stored, for jobs that read several gold tables."""
+    return model.ModelTables(raw_table(spark, data_dir), REPORT_LOADED_AT, keep=stored)
+
+
 def number_source_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     numbered = model.number_source_rows(raw_table(spark, data_dir))
     return numbered.select(*RAW_TEXT_COLUMNS, "_run_id", "_batch_id", "_source_offset", "_ingested_at",

@@ -45,7 +45,7 @@ def geography_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.geography_key_conflicts(t["dim_geography"], t["fct_registrations"])
 
 
-def _first_build_rows(raw: DataFrame) -> DataFrame:
+def first_build_rows(raw: DataFrame) -> DataFrame:
     return raw.where(F.col("_ingested_at") < F.lit(settings.INCREMENTAL_CUTOFF))
 
 
@@ -53,7 +53,7 @@ def incremental_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     """A warehouse built in two steps: RAW before the cutoff, then the rest."""
     raw = raw_table(spark, data_dir)
     wh = Warehouse(spark, new_work_dir(spark, "warehouse"))
-    run_refresh_full(spark, _first_build_rows(raw), wh, settings.INCREMENTAL_FIRST_LOADED_AT)
+    run_refresh_full(spark, first_build_rows(raw), wh, settings.INCREMENTAL_FIRST_LOADED_AT)
     refresh_incremental_step(spark, raw, wh, settings.REPORT_LOADED_AT)
     return wh
 
@@ -61,7 +61,7 @@ def incremental_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
 def refresh_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = raw_table(spark, data_dir)
     wh = Warehouse(spark, new_work_dir(spark, "warehouse"))
-    run_refresh_full(spark, _first_build_rows(raw), wh, settings.INCREMENTAL_FIRST_LOADED_AT)
+    run_refresh_full(spark, first_build_rows(raw), wh, settings.INCREMENTAL_FIRST_LOADED_AT)
     return refresh_incremental_step(spark, raw, wh, settings.REPORT_LOADED_AT)
 
 
@@ -76,7 +76,7 @@ def stale_activities(spark: SparkSession, data_dir: str) -> DataFrame:
 def newer_than(spark: SparkSession, data_dir: str) -> DataFrame:
     """RAW rows above the mark of a bronze table built from the first loads."""
     raw = raw_table(spark, data_dir)
-    target = model.bronze(_first_build_rows(raw), settings.INCREMENTAL_FIRST_LOADED_AT)
+    target = model.bronze(first_build_rows(raw), settings.INCREMENTAL_FIRST_LOADED_AT)
     return incremental.newer_than(raw, target, "_ingested_at", "ingested_at")
 
 
@@ -84,7 +84,7 @@ def upsert_enterprises(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge newer enterprises into a silver table built from the first loads."""
     raw = raw_table(spark, data_dir)
     wh = Warehouse(spark, new_work_dir(spark, "warehouse"))
-    first = model.silver_enterprises(model.bronze(_first_build_rows(raw), settings.INCREMENTAL_FIRST_LOADED_AT),
+    first = model.silver_enterprises(model.bronze(first_build_rows(raw), settings.INCREMENTAL_FIRST_LOADED_AT),
                                      settings.INCREMENTAL_FIRST_LOADED_AT)
     wh.write("silver_enterprises", first)
     target = wh.read("silver_enterprises")

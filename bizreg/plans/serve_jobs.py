@@ -8,22 +8,21 @@ as "the most common industry code", are derived with Spark, not collected.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizreg.operators import analytics, search
 from bizreg.operators.search import SearchFilters
 from bizreg.plans import settings
-from bizreg.plans.model_jobs import report_model, raw_table
+from bizreg.plans.model_jobs import raw_table, report_model, stored_model
 from bizreg.plans.refresh import REFRESH_LOG, refresh_full as run_refresh_full
 from bizreg.session import new_work_dir
 from bizreg.sources.writers import write_export
 from bizreg.warehouse import Warehouse
 
-# The standing name search of the reports: a common word in trade names.
-STANDARD_NAME_SEARCH = "traders"
-
-
 def _gold(spark: SparkSession, data_dir: str):
     return report_model(spark, data_dir)
 
@@ -63,7 +62,7 @@ def list_nic_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def summary_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    g = _gold(spark, data_dir)
+    g = stored_model(spark, data_dir)
     return analytics.summary_counts(g.dim_enterprise, g.dim_geography, g.dim_nic_code)
 
 
@@ -110,22 +109,33 @@ def state_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
                                      settings.TREND_MONTHS_BACK, settings.FORECAST_MONTHS)
 
 
+def standard_searches(gold) -> dict[str, tuple[SearchFilters, int]]:
+    """The standing searches of the reports with the page they ask for: two names, the largest state, the commonest code."""
+    state = _largest_state(gold.dim_enterprise).first()
+    code = _most_common_code(gold.bridge_enterprise_activity).first()
+    return {"name": (SearchFilters(name="traders"), 1), "wildcard": (SearchFilters(name="50%"), 7),
+            "state": (SearchFilters(state=state["_state"] if state else ""), 2),
+            "code": (SearchFilters(nic_code=code["_code"] if code else ""), 1)}
+
+
+def _each_search(spark: SparkSession, data_dir: str, answer: Callable[..., DataFrame]) -> DataFrame:
+    """``answer(dim, bridge, filters, page)`` of every standing search, named in ``search``."""
+    gold = stored_model(spark, data_dir)
+    answers = [answer(gold.dim_enterprise, gold.bridge_enterprise_activity, filters, page).select(F.lit(name).alias("search"), "*")
+               for name, (filters, page) in standard_searches(gold).items()]
+    return reduce(DataFrame.unionByName, answers)
+
+
 def search_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    g = _gold(spark, data_dir)
-    return search.search_filter(g.dim_enterprise, g.bridge_enterprise_activity,
-                                SearchFilters(name=STANDARD_NAME_SEARCH))
+    return _each_search(spark, data_dir, lambda dim, bridge, filters, page: search.search_filter(dim, bridge, filters))
 
 
 def search_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    g = _gold(spark, data_dir)
-    return search.search_count(g.dim_enterprise, g.bridge_enterprise_activity,
-                               SearchFilters(name=STANDARD_NAME_SEARCH), page=1, page_size=20)
+    return _each_search(spark, data_dir, search.search_count)
 
 
 def search_page(spark: SparkSession, data_dir: str) -> DataFrame:
-    g = _gold(spark, data_dir)
-    return search.search_page(g.dim_enterprise, g.bridge_enterprise_activity,
-                              SearchFilters(name=STANDARD_NAME_SEARCH), page=1, page_size=20)
+    return _each_search(spark, data_dir, search.search_page)
 
 
 def _most_common_code(bridge: DataFrame) -> DataFrame:
@@ -144,18 +154,18 @@ def enterprises_with_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enterprise_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detail of every enterprise, looked up with a table of all keys plus unknown ones."""
-    g = _gold(spark, data_dir)
+    g = stored_model(spark, data_dir)
     unknown = spark.createDataFrame([("0" * 32,), ("f" * 32,)], "enterprise_key string")
     keys = g.dim_enterprise.select("enterprise_key").unionByName(unknown)
     return search.enterprise_detail(g.dim_enterprise, g.bridge_enterprise_activity, keys)
 
 
 def export_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the standing name search as one headed CSV; return the written rows."""
-    g = _gold(spark, data_dir)
-    rows = search.export_rows(g.dim_enterprise, g.bridge_enterprise_activity,
-                              SearchFilters(name=STANDARD_NAME_SEARCH), settings.EXPORT_LIMIT)
-    return write_export(spark, rows, new_work_dir(spark, "export"))
+    """Export every standing search as one headed CSV file of its own; return the written rows."""
+    def export(dim: DataFrame, bridge: DataFrame, filters: SearchFilters, page: int) -> DataFrame:
+        return write_export(spark, search.export_rows(dim, bridge, filters, settings.EXPORT_LIMIT), new_work_dir(spark, "export"))
+
+    return _each_search(spark, data_dir, export)
 
 
 def refresh_full(spark: SparkSession, data_dir: str) -> DataFrame:

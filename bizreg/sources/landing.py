@@ -38,7 +38,7 @@ def list_landed(spark: SparkSession, root: str | list[str]) -> DataFrame:
             .select("path", F.col("modificationTime").alias("modification_time"), "length", "content"))
 
 
-def _null_text(c: Column) -> Column:
+def null_text(c: Column) -> Column:
     """Empty text and the exact text NULL read as NULL."""
     return F.when((c == "") | (c == "NULL"), F.lit(None).cast("string")).otherwise(c)
 
@@ -75,7 +75,7 @@ def read_batches(resolved: DataFrame, files: DataFrame, ingested_at) -> DataFram
         broadcast_if_small(listed), files.path == listed.batch_file, "inner")
     recs = _records_of(usable, len(SOURCE_FIELDS), ["run_id", "state", "batch_id", "batch_file", "offset"])
     return recs.select(
-        *[_null_text(F.col("fields")[i]).alias(c) for i, c in enumerate(RAW_TEXT_COLUMNS)],
+        *[null_text(F.col("fields")[i]).alias(c) for i, c in enumerate(RAW_TEXT_COLUMNS)],
         F.col("run_id").alias("_run_id"), F.col("state").alias("_state"), F.col("batch_id").alias("_batch_id"),
         F.col("batch_file").alias("_source_file"), F.col("offset").cast("bigint").alias("_source_offset"),
         F.lit(ingested_at).cast("timestamp").alias("_ingested_at")).select(*RAW_COLUMNS)
@@ -91,10 +91,10 @@ def read_compacted(stored: DataFrame, files: DataFrame, batch_ids: DataFrame, in
     width = len(SOURCE_FIELDS) + len(COMPACTED_LINEAGE_FIELDS)
     recs = _records_of(usable, width, ["run_id", "state", "file"])
     rows = recs.select(
-        *[_null_text(F.col("fields")[i]).alias(c) for i, c in enumerate(RAW_TEXT_COLUMNS)],
+        *[null_text(F.col("fields")[i]).alias(c) for i, c in enumerate(RAW_TEXT_COLUMNS)],
         F.col("run_id").alias("_run_id"), F.col("state").alias("_state"),
-        _null_text(F.col("fields")[9]).alias("_batch_id"), _null_text(F.col("fields")[10]).alias("_source_file"),
-        _null_text(F.col("fields")[11]).try_cast("bigint").alias("_source_offset"),
+        null_text(F.col("fields")[9]).alias("_batch_id"), null_text(F.col("fields")[10]).alias("_source_file"),
+        null_text(F.col("fields")[11]).try_cast("bigint").alias("_source_offset"),
         F.lit(ingested_at).cast("timestamp").alias("_ingested_at"))
     wanted = batch_ids.select(F.col("batch_id").alias("_batch_id")).distinct()
     return rows.join(broadcast_if_small(wanted), "_batch_id", "left_semi").select(*RAW_COLUMNS)

@@ -17,8 +17,8 @@ import uuid
 
 import json
 from contextlib import contextmanager
+from urllib.parse import unquote
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -186,32 +186,55 @@ class Warehouse:
         self.paths.write_text(f"{version}/{_PART_MARKERS}/{part}", "")
         return f"{version}/{part}"
 
-    def _parts(self, version: str) -> list[str]:
-        """Folders of the visible parts of a version."""
+    def replace_partitions(self, name: str, df: DataFrame, values: list[str]) -> str:
+        """Publish a version in which the partitions ``values`` hold the rows of ``df``; return its folder.
+
+        For tables partitioned by one column. The other partitions are not
+        copied: the new version's markers point at their folders. Readers see
+        the old rows until the version is complete, and then only the new ones.
+        """
+        (column,) = self.partitioning[name]
+        current = self.current_path(name)
+        version = f"{self.location(name)}/{_VERSION_PREFIX}{self._stamp()}"
+        self._add_part(df.where(F.col(column).isin(values)), version, [column], None)
+        for marker in self._markers(current):
+            link = self._link(current, marker)
+            link["without"] = sorted({*link["without"], *values})
+            self.paths.write_text(f"{version}/{_PART_MARKERS}/{marker}", json.dumps(link))
+        self.paths.write_text(f"{version}/_SCHEMA", self.paths.read_text(f"{current}/_SCHEMA"))
+        self.paths.write_text(f"{version}/_COMMITTED", "")
+        return version
+
+    def _markers(self, version: str) -> list[str]:
         names = [f.rsplit("/", 1)[1] for f in self.paths.list_files(f"{version}/{_PART_MARKERS}")]
-        return [f"{version}/{n}" for n in names if n.startswith(_PART_PREFIX) and not n.endswith(".tmp")]
+        return [n for n in names if n.startswith(_PART_PREFIX) and not n.endswith(".tmp")]
+
+    def _link(self, version: str, marker: str) -> dict:
+        """Where a visible part of a version lies, and which of its partitions are no longer valid."""
+        text = self.paths.read_text(f"{version}/{_PART_MARKERS}/{marker}")
+        return json.loads(text) if text else {"folder": f"{version}/{marker}", "without": []}
+
+    def _parts(self, name: str, version: str) -> list[str]:
+        """Folders of the visible parts of a version."""
+        folders = []
+        for marker in self._markers(version):
+            link = self._link(version, marker)
+            if link["without"]:
+                gone = {f"{self.partitioning[name][0]}={value}" for value in link["without"]}
+                folders += [f"{link['folder']}/{d}" for d in self.paths.list_dirs(link["folder"]) if unquote(d) not in gone]
+            else:
+                folders.append(link["folder"])
+        return folders
 
     def read(self, name: str) -> DataFrame:
+        """The current version of a table. A part that has gone missing is an error, never fewer rows."""
         path = self.current_path(name)
         if path is None:
             raise FileNotFoundError(f"table {name} has no complete version under {self.root}")
-        stored = self.paths.read_text(f"{path}/_SCHEMA")
-        schema = T.StructType.fromJson(json.loads(stored)) if stored else None
-        try:
-            with _no_partition_type_inference(self.spark):
-                df = self.spark.read.option("basePath", path).parquet(*self._parts(path)).drop("part")
-        except AnalysisException:
-            # A partitioned write of no rows leaves no data files to read.
-            if schema is None:
-                raise
-            return self.spark.createDataFrame([], schema)
-        if schema is None:
-            return df
-        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) if f.name in self._partition_names(name)
-                           else F.col(f.name) for f in schema.fields])
-
-    def _partition_names(self, name: str) -> set[str]:
-        return set(self.partitioning.get(name, []))
+        schema = T.StructType.fromJson(json.loads(self.paths.read_text(f"{path}/_SCHEMA")))
+        with _no_partition_type_inference(self.spark):
+            df = self.spark.read.schema(schema).option("basePath", self.location(name)).parquet(*self._parts(name, path))
+        return df.select(*schema.names)
 
     def read_or_none(self, name: str) -> DataFrame | None:
         return self.read(name) if self.exists(name) else None

@@ -5,10 +5,10 @@ from __future__ import annotations
 import pytest
 
 from bizreg.operators.reference_sql import available, statement
-from bizreg.plans import ingest_jobs, model_jobs, quality_jobs, serve_jobs
+from bizreg.plans import entity_jobs, ingest_jobs, model_jobs, quality_jobs, serve_jobs
 from tests.compare import assert_same
 
-MODULES = [model_jobs, serve_jobs, quality_jobs, ingest_jobs]
+MODULES = [model_jobs, serve_jobs, quality_jobs, ingest_jobs, entity_jobs]
 
 
 def _job(name):
@@ -30,6 +30,6 @@ def test_matches_reference(spark, sf_small, name):
                                   "fct_registrations", "top_industries", "district_counts", "quality_report",
                                   "changed_enterprises", "check_pages", "page_fetch_outcomes", "decode_pages",
                                   "load_audit", "raw_duplicates", "reconcile_states", "orphan_artifacts",
-                                  "read_manifest"])
+                                  "read_manifest", "search_filter", "search_page", "export_search", "registrations_by_district_month"])
 def test_matches_reference_on_odd_rows(spark, odd_dir, name):
     assert_same(_job(name)(spark, odd_dir), statement(name), odd_dir, json_cols=JSON_COLUMNS.get(name, ()))

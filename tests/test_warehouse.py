@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from bizreg.warehouse import HadoopPaths, Warehouse
 
@@ -30,3 +31,24 @@ def test_tables_without_rows_keep_their_schema(spark, tmp_path):
     wh.append("runs", spark.createDataFrame([("1", 5)], "run string, n int"))
     wh.append("runs", empty)
     assert [tuple(r) for r in wh.read("runs").collect()] == [("1", 5)]
+
+
+def test_missing_part_is_an_error(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path))
+    version = wh.write("t", spark.range(2))
+    part = next(p for p in (tmp_path / "t" / version.rsplit("/", 1)[1]).iterdir() if p.name.startswith("part="))
+    part.rename(tmp_path / "elsewhere")
+    with pytest.raises(AnalysisException):
+        wh.read("t").count()
+
+
+def test_replaced_partitions(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path), {"t": ["run"]})
+    wh.write("t", spark.createDataFrame([(1, "r 1"), (2, "r 2")], "n long, run string"))
+    wh.append("t", spark.createDataFrame([(3, "r 1"), (4, "3")], "n long, run string"))
+    before = wh.read("t")
+    wh.replace_partitions("t", wh.read("t").where("run = 'r 1'").selectExpr("n * 10 as n", "run"), ["r 1"])
+    assert sorted(map(tuple, wh.read("t").collect())) == [(2, "r 2"), (4, "3"), (10, "r 1"), (30, "r 1")]
+    wh.replace_partitions("t", spark.createDataFrame([(5, "3")], "n long, run string"), ["3", "r 1"])
+    assert sorted(map(tuple, wh.read("t").collect())) == [(2, "r 2"), (5, "3")]
+    assert before.count() == 4  # a running reader is not disturbed
