@@ -23,7 +23,7 @@ RECORDS_PER_FILE = 4000
 
 
 def write_archives(pages: DataFrame, path: str) -> None:
-    """Write one record per row of ``pages (page_id, url, html)`` to text files under ``path``.
+    """Write one record per row of ``pages (page_id, url, html)`` to gzip files under ``path``.
 
     Among equal payloads of at least ``MIN_SHARED_BYTES`` the smallest page_id
     is the response and the others revisit it, without a payload of their own.
@@ -53,7 +53,7 @@ def write_archives(pages: DataFrame, path: str) -> None:
         field("WARC-Payload-Length", F.col("bytes").cast("string")),
         field("WARC-Refers-To", F.when(revisit, F.concat(F.lit("<urn:page:"), F.col("first_id").cast("string"), F.lit(">")))),
         field("Content-Length", F.octet_length(body).cast("string")), F.lit("\r\n"), body, F.lit("\r\n\r"))
-    rows.select(record.alias("value")).write.option("lineSep", "\n").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+    rows.select(record.alias("value")).write.option("lineSep", "\n").option("compression", "gzip").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
 
 
 def enclosing_records(offsets: np.ndarray, successors: np.ndarray) -> np.ndarray:
@@ -82,10 +82,10 @@ def _owners(candidates: pd.DataFrame) -> pd.DataFrame:
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """The records of the uncompressed archives under ``path``: ``file, header, payload``.
+    """The records of the archives under ``path``: ``file, header, payload``.
 
-    Files are split wherever a record could begin, so many tasks read a large
-    file. Where every part of a file is as long as its own header says, the
+    Files are cut wherever a record could begin, and many tasks read a large
+    file that is not compressed. Where every part of a file is as long as its own header says, the
     parts are the records, and they are read in place. In a file with any other
     part, such as a payload that holds the opening words, the chain decides; only
     the texts of these files are shuffled.
