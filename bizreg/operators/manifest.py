@@ -240,3 +240,24 @@ def pending_pages(checkpoints: DataFrame, manifest: DataFrame, files: DataFrame,
     pending = offsets.join(done, ["state", "offset"], "left_anti").select(
         "run_id", "state", "offset", F.lit("PENDING").alias("reason"))
     return blocked.unionByName(pending)
+
+
+def audit_landing(resolved: DataFrame, found: DataFrame, run_id: str) -> DataFrame:
+    """Compare a run's listed batches with the batch files that landed, in both directions.
+
+    ``found`` has a manifest row per landed file. One row per batch that is listed
+    or found: ORPHAN (not listed), MISSING (no file where it is listed), CHANGED,
+    ROW_COUNT or OK. Other files of a batch are only counted.
+    """
+    found = found.where(F.col("run_id") == run_id).select("batch_id", F.col("batch_file").alias("path"), F.col("checksum").alias("sha256"),
+                                                          F.col("record_count").alias("found_rows"))
+    listed = resolved.select("batch_id", "batch_file", "checksum", F.col("record_count").alias("listed_rows"), F.lit(True).alias("listed"))
+    at_place = listed.join(found.drop("batch_id"), F.col("path") == F.col("batch_file"), "left")
+    others = (found.join(listed.select("batch_file"), F.col("path") == F.col("batch_file"), "left_anti")
+              .groupBy("batch_id").agg(F.count("*").alias("other_files")))
+    finding = (F.when(F.col("listed").isNull(), "ORPHAN").when(F.col("path").isNull(), "MISSING")
+               .when(~F.col("checksum").eqNullSafe(F.col("sha256")), "CHANGED")
+               .when(F.col("found_rows") != F.col("listed_rows"), "ROW_COUNT").otherwise("OK"))
+    return at_place.join(others, "batch_id", "full_outer").select(
+        F.lit(run_id).alias("run_id"), "batch_id", "listed_rows", "found_rows",
+        F.coalesce("other_files", F.lit(0)).cast("long").alias("other_files"), finding.alias("finding"))

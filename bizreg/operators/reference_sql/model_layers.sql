@@ -97,6 +97,6 @@ standard_searches AS (
   UNION ALL SELECT 'state', 2, d.* FROM dim_enterprise d WHERE state_name = (
     SELECT state_name FROM dim_enterprise WHERE state_name IS NOT NULL GROUP BY state_name ORDER BY count(*) DESC, state_name LIMIT 1)
   UNION ALL SELECT 'code', 1, d.* FROM dim_enterprise d WHERE enterprise_key IN (
-    SELECT enterprise_key FROM bridge_enterprise_activity WHERE nic_code = (
-      SELECT nic_code FROM bridge_enterprise_activity GROUP BY nic_code ORDER BY count(*) DESC, nic_code LIMIT 1))
+    SELECT enterprise_key FROM bridge WHERE nic_code = (
+      SELECT nic_code FROM bridge GROUP BY nic_code ORDER BY count(*) DESC, nic_code LIMIT 1))
 )

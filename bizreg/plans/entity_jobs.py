@@ -11,11 +11,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bizreg.operators import analytics, entities, history, model, run_sketches, totals
+from bizreg.operators import analytics, conformed, entities, history, loading, manifest, model, run_sketches, totals
 from bizreg.operators import name_index as names
 from bizreg.operators import page_directory as directory
 from bizreg.plans import extract, settings
-from bizreg.plans.model_jobs import raw_table, report_model
+from bizreg.plans.model_jobs import raw_table, report_model, stored_model
 from bizreg.plans.quality_jobs import first_build_rows
 from bizreg.plans.refresh import refresh_full, refresh_incremental_step
 from bizreg.session import new_work_dir
@@ -109,3 +109,31 @@ def registrations_by_district_month(spark: SparkSession, data_dir: str) -> DataF
     """Registrations per state, district name and month over the trailing window."""
     return analytics.registrations_by_month(report_model(spark, data_dir).dim_enterprise, settings.REPORT_AS_OF,
                                             settings.TREND_MONTHS_BACK, ("state_name", "district_name"))
+
+
+def conformed_geography(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each enterprise's conformed place; also writes the geography dimension and a fact table that refer to it."""
+    wh = _warehouse(spark)
+    silver = stored(report_model(spark, data_dir).silver_enterprises, "silver")
+    placed = stored(conformed.conformed_geography(silver), "places")
+    wh.write("conformed_geography", conformed.geography_dimension(placed))
+    facts = silver.select("enterprise_key", "country", "msme", "registration_date", "run_id", "batch_id", "ingested_at")
+    wh.write("conformed_registrations", facts.join(placed.select("enterprise_key", "geo_key"), "enterprise_key"))
+    return placed.select("enterprise_key", "geo_key", "state_name", "district_name")
+
+
+def industry_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In which districts each industry is concentrated."""
+    gold = stored_model(spark, data_dir)
+    return conformed.industry_clusters(gold.bridge_enterprise_activity, conformed.conformed_geography(gold.silver_enterprises))
+
+
+def enterprise_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The batch, load and merged records behind every enterprise."""
+    wh, raw, ledger = _warehouse(spark), raw_table(spark, data_dir), registry_table(spark, data_dir, "load_ledger")
+    bronze = stored(model.bronze(raw, settings.REPORT_LOADED_AT), "bronze")
+    resolved = stored(manifest.resolve_all(registry_table(spark, data_dir, "batch_manifest")), "resolved-manifest")
+    plan = loading.plan_load(resolved, ledger, loading.reconcile_raw_batches(resolved, raw))
+    wh.write("enterprise_lineage", loading.enterprise_lineage(model.silver_enterprises(bronze, settings.REPORT_LOADED_AT),
+                                                              model.valid_enterprises(bronze), resolved, ledger, plan))
+    return wh.read("enterprise_lineage")

@@ -10,9 +10,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from bizreg.operators import entities, history, model, name_index, page_directory, totals
+from bizreg.operators import entities, history, manifest, model, name_index, page_directory, totals
 from bizreg.operators.search import SearchFilters, search_matches
-from bizreg.plans import entity_jobs, model_jobs, refresh, settings
+from bizreg.plans import entity_jobs, ingest_jobs, model_jobs, refresh, settings
 from bizreg.warehouse import Warehouse
 
 
@@ -168,3 +168,29 @@ def test_new_run_rows_are_those_a_load_appends(spark, sf_tiny):
     loaded, direct = wh.read(load.RAW).drop("_source_file"), entity_jobs.raw_with_new_run(spark, sf_tiny).drop("_source_file")
     direct = direct.select(*loaded.columns)
     assert loaded.exceptAll(direct).isEmpty() and direct.exceptAll(loaded).isEmpty()
+
+
+@pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
+def test_lineage_keeps_every_enterprise(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    rows = entity_jobs.enterprise_lineage(spark, data_dir).collect()
+    assert {r["enterprise_key"] for r in rows} == {r[0] for r in model_jobs.dim_enterprise(spark, data_dir).select("enterprise_key").collect()}
+    assert len(rows) == len({r["enterprise_key"] for r in rows})
+    valid = model_jobs.valid_enterprises(spark, data_dir)
+    assert sum(r["merged_rows"] for r in rows) == valid.count()
+    plans = {r["batch_id"]: r["action"] for run in ingest_jobs.runs_in_order(spark, data_dir, "batch_manifest")
+             for r in ingest_jobs.plan_load(spark, data_dir, run).collect()}
+    assert all(r["action"] == plans.get(r["batch_id"]) for r in rows)
+
+
+def test_audit_findings(spark):
+    listed = spark.createDataFrame([(b, f"s3://x/{b}", c, n) for b, c, n in (
+        ("ok", "1", 5), ("gone", "1", 5), ("changed", "2", 5), ("unsigned", None, 5), ("short", "1", 6), ("moved", "1", 5))],
+        "batch_id string, batch_file string, checksum string, record_count long")
+    files = [("ok", "s3://x/ok"), ("ok", "s3://y/ok"), ("changed", "s3://x/changed"), ("unsigned", "s3://x/unsigned"), ("short", "s3://x/short"),
+             ("moved", "s3://y/moved"), ("new", "s3://x/new"), ("new", "s3://y/new")]
+    found = spark.createDataFrame([(b, "R", f, "1", 5) for b, f in files] + [("other", "R0", "s3://x/other", "1", 5)],
+                                  "batch_id string, run_id string, batch_file string, checksum string, record_count long")
+    got = {r["batch_id"]: tuple(r)[2:] for r in manifest.audit_landing(listed, found, "R").collect()}
+    assert got == {"ok": (5, 5, 1, "OK"), "gone": (5, None, 0, "MISSING"), "changed": (5, 5, 0, "CHANGED"), "unsigned": (5, 5, 0, "CHANGED"),
+                   "short": (6, 5, 0, "ROW_COUNT"), "moved": (5, None, 1, "MISSING"), "new": (None, None, 2, "ORPHAN")}

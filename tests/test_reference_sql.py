@@ -30,6 +30,7 @@ def test_matches_reference(spark, sf_small, name):
                                   "fct_registrations", "top_industries", "district_counts", "quality_report",
                                   "changed_enterprises", "check_pages", "page_fetch_outcomes", "decode_pages",
                                   "load_audit", "raw_duplicates", "reconcile_states", "orphan_artifacts",
-                                  "read_manifest", "search_filter", "search_page", "export_search", "registrations_by_district_month"])
+                                  "read_manifest", "search_filter", "search_page", "export_search", "registrations_by_district_month", "conformed_geography",
+                                  "industry_clusters"])
 def test_matches_reference_on_odd_rows(spark, odd_dir, name):
     assert_same(_job(name)(spark, odd_dir), statement(name), odd_dir, json_cols=JSON_COLUMNS.get(name, ()))
