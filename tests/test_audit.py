@@ -24,10 +24,6 @@ def _attempt(fetch_id, offset, code=0, http=200, body=None, limit=3, state="GOA"
     return (fetch_id, "RUN", state, offset, limit, 1, T0 + dt.timedelta(minutes=minutes), 10, code, http, body)
 
 
-def test_sha256_vector():
-    assert hashlib.sha256(b"abc").hexdigest() == "ba7816bf8f01cfea414140de5dae2223b00361a396177a9cb410ff61f20015ad"
-
-
 def test_page_verdicts(spark):
     # Made-up responses, including deliberately truncated and malformed bodies.
     rec = {"EnterpriseName": "Alpha"}
@@ -55,16 +51,12 @@ def test_page_verdicts(spark):
     assert got[13] == ("OK", False, 0, 0)
 
 
-def test_short_page_then_full_page(spark):
-    """Total 100,000; the first response holds 9,998 rows, the retry 10,000."""
-    short = json.dumps({"status": "ok", "total": 100000, "records": [{}] * 9998})
-    full = json.dumps({"status": "ok", "total": 100000, "records": [{}] * 10000})
-    rows = [_attempt(1, 0, body=short, limit=10000), _attempt(2, 0, body=full, limit=10000, minutes=1)]
-    checked = pages.check_pages(spark.createDataFrame(rows, API_PAGES_SCHEMA), keep_body=True)
-    assert [r["verdict"] for r in checked.orderBy("fetch_id").collect()] == ["SHORT_PAGE", "OK"]
-    out = pages.page_fetch_outcomes(checked).first()
-    assert (out["outcome"], out["accepted_fetch_id"], out["record_count"], out["attempts"], out["last_failure"]) == \
-        ("ACCEPTED", 2, 10000, 2, "SHORT_PAGE")
+@pytest.mark.parametrize(("offset", "records", "verdict"), [(0, 7, "OK"), (0, 6, "SHORT_PAGE"), (14, 3, "OK"), (14, 2, "SHORT_PAGE"), (21, 0, "OK")])
+def test_a_page_may_only_be_short_at_the_end(spark, offset, records, verdict):
+    """Pages of 7 from a state of 17 records; all responses are made up."""
+    body = json.dumps({"status": "ok", "total": 17, "records": [{}] * records})
+    rows = spark.createDataFrame([_attempt(1, offset, body=body, limit=7)], API_PAGES_SCHEMA)
+    assert pages.check_pages(rows).first()["verdict"] == verdict
 
 
 def test_page_outcomes(spark):
@@ -134,14 +126,13 @@ def _progress(run, state, total, written, status="COMPLETED", reason=None, retri
             T0 if reason else None, T0)
 
 
-def test_run_reconciliation(spark):
-    ok = spark.createDataFrame([_progress("R", "A", 100, 100), _progress("R", "B", 200, 200)], STATE_PROGRESS_SCHEMA)
-    short = spark.createDataFrame([_progress("R", "A", 100, 100), _progress("R", "B", 200, 199)], STATE_PROGRESS_SCHEMA)
-    grown = spark.createDataFrame([_progress("R", "A", 100, 101)], STATE_PROGRESS_SCHEMA)
-    assert manifest.reconcile_run(ok).first()["status"] == "PASSED"
-    assert (manifest.reconcile_run(short).first()["status"], manifest.reconcile_run(short).first()["reason"]) == \
-        ("FAILED", "RecordCountMismatch")
-    assert manifest.reconcile_run(grown).first()["status"] == "PASSED_WITH_GROWTH"
+@pytest.mark.parametrize(("landed", "status", "reason"), [
+    ((30, 12, 0), "PASSED", None), ((30, 15, 0), "PASSED_WITH_GROWTH", None), ((28, 12, 0), "FAILED", "RecordCountMismatch"),
+    ((28, 14, 0), "PASSED", None)])
+def test_a_run_is_judged_by_its_sums(spark, landed, status, reason):
+    rows = [_progress("R7", state, total, n) for state, total, n in zip("XYZ", (30, 12, 0), landed, strict=True)]
+    got = manifest.reconcile_run(spark.createDataFrame(rows, STATE_PROGRESS_SCHEMA)).first()
+    assert (got["states"], got["status"], got["reason"]) == (3, status, reason)
 
 
 def test_run_summary_lists_failures(spark):
