@@ -58,9 +58,9 @@ def judged_attempts(pages: DataFrame) -> DataFrame:
 def check_pages(pages: DataFrame, keep_body: bool = False) -> DataFrame:
     """Verdict, retryability, record count and total of every attempt.
 
-    With ``keep_body`` the parsed body is kept as ``parsed`` for decoding, and
-    its records' source fields as ``decoded``, all text, with numbers as they
-    were sent.
+    With ``keep_body`` the attempt's own columns stay, and the body's records
+    are kept as ``decoded``: their source fields, all text, with numbers as
+    they were sent.
     """
     out = judged_attempts(pages)
     cols = ["fetch_id", "verdict", "retryable", "record_count", "total"]
@@ -73,7 +73,7 @@ def check_pages(pages: DataFrame, keep_body: bool = False) -> DataFrame:
         # One element that is no object would cost the others; then each is read by itself.
         single = F.transform(F.from_json(quoted, "records array<string>")["records"],
                              lambda r: F.from_json(r, f"struct<{fields}>"))
-        return out.select(*cols, *extra, "parsed", F.coalesce(records, single).alias("decoded"))
+        return out.select(*cols, *extra, F.coalesce(records, single).alias("decoded"))
     return out.select(*cols)
 
 
@@ -108,7 +108,7 @@ def decode_pages(checked: DataFrame, verdicts: list[str] | None = None) -> DataF
     """
     use = checked.where(F.col("verdict").isin(verdicts or USABLE))
     exploded = use.select("fetch_id", "run_id", "state", "request_offset", "requested_at",
-                          F.coalesce(F.try_variant_get("parsed", "$.total", "bigint"), F.lit(0)).alias("total"),
+                          F.coalesce("total", F.lit(0)).alias("total"),
                           F.posexplode("decoded").alias("position", "element"))
     names = [f.lower() if f != "State" else "state_field" for f in SOURCE_FIELDS]
     return exploded.select("fetch_id", "run_id", "state", "request_offset", "requested_at", "total",

@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bizreg.operators import analytics, conformed, entities, history, loading, manifest, model, run_sketches, totals
+from bizreg.operators import analytics, conformed, delisting, entities, history, loading, manifest, model, pages, run_sketches, totals
 from bizreg.operators import name_index as names
 from bizreg.operators import page_directory as directory
 from bizreg.plans import extract, settings
@@ -137,3 +137,18 @@ def enterprise_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     wh.write("enterprise_lineage", loading.enterprise_lineage(model.silver_enterprises(bronze, settings.REPORT_LOADED_AT),
                                                               model.valid_enterprises(bronze), resolved, ledger, plan))
     return wh.read("enterprise_lineage")
+
+
+def delisted_enterprises(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enterprises that the newest run no longer lists; also writes the current ones, silver without those delisted."""
+    wh, attempts = _warehouse(spark), registry_table(spark, data_dir, "api_pages")
+    raw = stored(raw_with_new_run(spark, data_dir), "raw")
+    newest = raw.agg(F.max("_run_id")).first()[0] or ""
+    complete = delisting.complete_states(raw, pages.page_fetch_outcomes(pages.check_pages(attempts, keep_body=True)), newest)
+    bronze = stored(model.bronze(raw, settings.SCHEDULED_LOADED_AT, keep=("_state",)), "bronze")
+    records = model.valid_enterprises(bronze).select(model.enterprise_key().alias("enterprise_key"), "run_id", F.col("_state").alias("state"))
+    wh.write("delisted_enterprises", delisting.delisted_enterprises(records, complete, newest))
+    delisted = wh.read("delisted_enterprises")
+    silver = model.silver_enterprises(bronze, settings.SCHEDULED_LOADED_AT)
+    wh.write("current_enterprises", silver.join(delisted.where("status = 'DELISTED'"), "enterprise_key", "left_anti"))
+    return delisted

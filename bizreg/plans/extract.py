@@ -1,6 +1,6 @@
 """Landing a run from its recorded API attempts.
 
-Every attempt gets a verdict; each page's accepted attempt (the earliest
+Every attempt is parsed once and stored with its verdict; each page's accepted attempt (the earliest
 OK one) with at least one record becomes one batch file. Pages already
 landed under the root are left alone, so the job resumes after a stop and
 a rerun writes nothing new. The manifest, the state progress and the run
@@ -19,8 +19,10 @@ from bizreg.operators import manifest as manifest_ops
 from bizreg.operators import pages
 from bizreg.schemas import MANIFEST_SCHEMA, RAW_TEXT_COLUMNS
 from bizreg.session import new_work_dir
+from bizreg.sizing import broadcast_if_small
 from bizreg.sources.batch_files import DECODED_FIELDS, landed_batch_files, write_batch_files
 from bizreg.sources.landing import null_text
+from bizreg.sources.tables import stored
 from bizreg.warehouse import Warehouse
 
 MANIFEST_OUT = ["batch_id", "run_id", "state", "offset", "record_count", "batch_file", "checksum", "status"]
@@ -30,6 +32,11 @@ def control(spark: SparkSession, root: str) -> Warehouse:
     return Warehouse(spark, f"{root}/_control")
 
 
+def judged(api_pages: DataFrame) -> DataFrame:
+    """Every attempt with its verdict and decoded records, stored so that no later step parses a body again."""
+    return stored(pages.check_pages(api_pages, keep_body=True), "attempts")
+
+
 def accepted_pages(checked: DataFrame) -> DataFrame:
     """Accepted, non-empty pages with their batch identity."""
     return (pages.page_fetch_outcomes(checked)
@@ -40,7 +47,7 @@ def accepted_pages(checked: DataFrame) -> DataFrame:
 
 def raw_rows(api_pages: DataFrame, ingested_at) -> DataFrame:
     """The RAW rows that landing and loading the accepted pages of ``api_pages`` gives; their file is named by its batch."""
-    records = pages.accepted_records(pages.check_pages(api_pages, keep_body=True))
+    records = pages.accepted_records(judged(api_pages))
     batch = batch_id_of(F.col("run_id"), F.col("state"), F.col("request_offset"))
     return records.select(
         *[null_text(F.col(d)).alias(c) for d, c in zip(DECODED_FIELDS, RAW_TEXT_COLUMNS)],
@@ -58,8 +65,7 @@ def land_pages(spark: SparkSession, checked: DataFrame, root: str) -> DataFrame:
 
     Returns manifest rows for landed batches the manifest does not list yet
     (just written, or written by an earlier attempt that stopped before its
-    manifest append). Only those files are read back and hashed; listing
-    the landed batches reads no bytes.
+    manifest append). Finding out what has landed reads no file's bytes.
     """
     wanted = accepted_pages(checked)
     run_ids = [r["run_id"] for r in wanted.select("run_id").distinct().collect()]
@@ -68,17 +74,18 @@ def land_pages(spark: SparkSession, checked: DataFrame, root: str) -> DataFrame:
     already = _landed(spark, root, run_ids).select("batch_id")
     pending = wanted.join(already, "batch_id", "left_anti")
     if pending.limit(1).count() > 0:
-        chosen = checked.join(pending.select(F.col("accepted_fetch_id").alias("fetch_id"), "batch_id"), "fetch_id")
-        records = pages.decode_pages(chosen.drop("batch_id"), ["OK"]).join(
-            pending.select(F.col("accepted_fetch_id").alias("fetch_id"), "batch_id"), "fetch_id")
-        write_batch_files(spark, records, root)
-    landed = _landed(spark, root, run_ids)
+        chosen = broadcast_if_small(pending.select(F.col("accepted_fetch_id").alias("fetch_id")))
+        records = pages.decode_pages(checked.join(chosen, "fetch_id", "left_semi"), ["OK"])
+        batch = batch_id_of(F.col("run_id"), F.col("state"), F.col("request_offset"))
+        write_batch_files(spark, records.withColumn("batch_id", batch), root)
+    # Hashed in the scan, so that the joins below carry no file contents.
+    landed = _landed(spark, root, run_ids).withColumn("checksum", F.sha2("content", 256)).drop("content")
     known = control(spark, root).read_or_none("batch_manifest")
     if known is not None:
         landed = landed.join(known.select("batch_id"), "batch_id", "left_anti")
     return (landed.join(wanted.select("batch_id", "offset", "record_count"), "batch_id")
             .select("batch_id", "run_id", "state", "offset", "record_count", F.col("path").alias("batch_file"),
-                    F.sha2("content", 256).alias("checksum"), F.lit("SUCCESS").alias("status"),
+                    "checksum", F.lit("SUCCESS").alias("status"),
                     F.col("modification_time").alias("persisted_at")))
 
 
@@ -104,7 +111,7 @@ def land_and_list(spark: SparkSession, checked: DataFrame, root: str) -> DataFra
 
 def extract_run(spark: SparkSession, api_pages: DataFrame, root: str) -> DataFrame:
     """Land every accepted page, append the manifest, record progress and summary."""
-    checked = pages.check_pages(api_pages, keep_body=True)
+    checked = judged(api_pages)
     manifest = land_and_list(spark, checked, root)
     progress = pages.state_progress(checked)
     wh = control(spark, root)

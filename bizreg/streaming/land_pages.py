@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bizreg.operators import pages
 from bizreg.plans import extract
 from bizreg.schemas import API_PAGES_SCHEMA
 
@@ -24,8 +23,7 @@ def land_pages_stream(spark: SparkSession, attempts_source: str, root: str, chec
     def step(batch: DataFrame, epoch_id: int) -> None:
         if batch.limit(1).count() == 0:
             return
-        checked = pages.check_pages(batch, keep_body=True)
-        rows = extract.land_pages(spark, checked, root)
+        rows = extract.land_pages(spark, extract.judged(batch), root)
         extract.append_manifest(spark, root, rows)
 
     reader = spark.readStream.schema(API_PAGES_SCHEMA)

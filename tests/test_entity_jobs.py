@@ -161,7 +161,7 @@ def test_new_run_rows_are_those_a_load_appends(spark, sf_tiny):
     from bizreg.plans import landing_jobs, load, scheduled
     from bizreg.session import new_work_dir
     from bizreg.sources.tables import registry_table
-    wh = landing_jobs._seeded_warehouse(spark, sf_tiny)
+    wh = landing_jobs.seeded_warehouse(spark, sf_tiny)
     refresh.refresh_full(spark, wh.read(load.RAW).limit(0), wh, settings.REPORT_LOADED_AT)
     scheduled.scheduled_refresh(spark, registry_table(spark, sf_tiny, "api_pages"), wh, new_work_dir(spark, "landing"),
                                 settings.SCHEDULED_INGESTED_AT, settings.SCHEDULED_LOADED_AT, settings.COMPACT_MAX_ROWS)
