@@ -2,15 +2,15 @@
 
 A document's ids end with a separator id. Only documents longer than a sequence
 are cut; full pieces are sequences of their own. All other pieces are dealt at
-random into blocks of bounded size. Each block is evolved by several islands:
+random into blocks of bounded size. A block is done as soon as a volume bound
+proves its solution optimal, which plain best-fit often achieves. Every other
+block is evolved by several islands:
 
 - a solution is a list of sequences (groups of pieces), not of single pieces;
 - crossover injects whole well-filled sequences of one parent into the other,
   drops the receiver's sequences that now hold a piece twice, and best-fits the
   pieces this displaces, longest first;
 - between epochs each island's best solution migrates to the next island.
-
-A block is done as soon as a volume bound proves its solution optimal.
 """
 
 from __future__ import annotations
@@ -39,7 +39,7 @@ WELL_FILLED = 0.995
 
 Solution = list[list[int]]
 _PIECE_COLUMNS = "doc_id long, piece int, start long, length long, tokens binary"
-_ISLAND_COLUMNS = "block long, island int, ids array<long>, lengths array<int>, groups array<int>, n_groups int"
+_ISLAND_COLUMNS = "block long, island int, ids array<long>, lengths array<int>, groups array<int>, n_groups int, optimal boolean"
 
 
 def best_fit(solution: Solution, displaced: list[int], lengths: list[int], capacity: int) -> Solution:
@@ -139,6 +139,7 @@ def _as_solution(groups: np.ndarray) -> Solution:
 
 
 def _islands(capacity: int, epoch: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Evolve each row's block for one epoch; epoch 0 only packs it by best-fit."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
@@ -147,14 +148,16 @@ def _islands(capacity: int, epoch: int) -> Callable[[Iterator[pa.RecordBatch]],
                 lengths = one.column("lengths")[0].values.to_numpy()
                 elites = [_as_solution(v[0].values.to_numpy()) for name in ("groups", "migrant")
                           if (v := one.column(name))[0].is_valid]
-                solution = evolve(lengths, elites, capacity, hash((block, island, epoch)))
+                solution = (evolve(lengths, elites, capacity, hash((block, island, epoch))) if epoch else
+                            best_fit([], list(range(len(lengths))), lengths.tolist(), capacity))
                 groups = np.empty(len(lengths), dtype=np.int32)
                 for k, group in enumerate(solution):
                     groups[group] = k
                 yield pa.RecordBatch.from_arrays(
                     [one.column("block"), one.column("island"), one.column("ids"), one.column("lengths"),
-                     pa.array([groups], pa.list_(pa.int32())), pa.array([len(solution)], pa.int32())],
-                    names=["block", "island", "ids", "lengths", "groups", "n_groups"])
+                     pa.array([groups], pa.list_(pa.int32())), pa.array([len(solution)], pa.int32()),
+                     pa.array([len(solution) <= fewest_possible(lengths, capacity)])],
+                    names=["block", "island", "ids", "lengths", "groups", "n_groups", "optimal"])
     return run
 
 
@@ -219,16 +222,21 @@ def pack(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TOKENS,
     n_blocks = block_count(total["pieces"], total["tokens"], capacity)
     blocks = (short.groupBy(F.pmod(F.xxhash64("row_id"), F.lit(n_blocks)).alias("block"))
               .agg(F.collect_list(F.struct("row_id", F.col("length").cast("int").alias("length"))).alias("items"))
-              .select("block", F.explode(F.sequence(F.lit(0), F.lit(ISLANDS - 1))).alias("island"),
-                      F.col("items.row_id").alias("ids"), F.col("items.length").alias("lengths"),
+              .select("block", F.lit(0).alias("island"), F.col("items.row_id").alias("ids"), F.col("items.length").alias("lengths"),
                       F.lit(None).cast("array<int>").alias("groups"), F.lit(None).cast("array<int>").alias("migrant")))
     spread = max(1, min(n_blocks * ISLANDS, docs.sparkSession.sparkContext.defaultParallelism * 4))
-    state = stored(blocks.repartition(spread).mapInArrow(_islands(capacity, 0), _ISLAND_COLUMNS), "islands")
-    for epoch in range(1, EPOCHS):
+    started = stored(blocks.repartition(spread).mapInArrow(_islands(capacity, 0), _ISLAND_COLUMNS), "best-fit")
+    settled = started.where("optimal")
+    islands = started.where("not optimal").select(
+        "block", F.explode(F.sequence(F.lit(0), F.lit(ISLANDS - 1))).alias("island"), "ids", "lengths", "groups",
+        F.lit(None).cast("array<int>").alias("migrant"))
+    state = stored(islands.repartition(spread).mapInArrow(_islands(capacity, 1), _ISLAND_COLUMNS), "islands")
+    for epoch in range(2, EPOCHS + 1):
         elites = state.select("block", F.pmod(F.col("island") + 1, F.lit(ISLANDS)).alias("island"),
                               F.col("groups").alias("migrant"))
         state = stored(state.join(elites, ["block", "island"]).mapInArrow(_islands(capacity, epoch), _ISLAND_COLUMNS),
                        "islands")
+    state = state.unionByName(settled)
     winner = state.groupBy("block").agg(F.min(F.struct("n_groups", "island")).alias("best")).select("block", "best.island")
     placed = (state.join(winner, ["block", "island"])
               .mapInArrow(_placed, "row_id long, sequence_id long, offset long"))

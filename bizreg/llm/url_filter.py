@@ -1,8 +1,9 @@
 """URL filtering by host and path rules, extended to unlisted URLs by a tree of path templates.
 
 URLs that a rule decides serve as labels. Per host the paths form a tree:
-segments with digits become wildcards, and sibling branches whose labels do not
-differ significantly from their siblings' merge into one branch. A template is
+segments with digits become wildcards, and so do unlabelled segments with many
+siblings, such as article titles. Sibling branches whose labels do not differ
+significantly from their siblings' merge into one branch. A template is
 rejected when its smoothed share of blocked labels is high; a template with few
 or no labels stays allowed. Spark SQL functions only.
 """
@@ -19,7 +20,8 @@ RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "al
 LEAST_LEVELS = 3  # path segments told apart, or one more than the deepest rule has; deeper ones share their parent's template
 REJECTED_PURITY = 0.8
 DIFFERENT_AT = 1.96  # standard errors
-WILDCARD, MERGED = "*", "+"
+MANY_SIBLINGS = 100  # a place in the path with more different segments than this holds names, not sections
+WILDCARD, NAMES, MERGED = "*", "**", "+"
 
 
 def url_parts(url: Column) -> dict[str, Column]:
@@ -55,15 +57,18 @@ def _segments(levels: list[str]) -> dict[str, Column]:
 
 
 def _merge_similar(tree: DataFrame, levels: list[str], level: int) -> DataFrame:
-    """Give branches of one level a common name where their labels agree with all their siblings' taken together."""
+    """Give branches of one level a common name: where their labels agree with all their siblings' taken together,
+    and where they have no labels but many siblings."""
     parent, name = ["host", *[f"t_{s}" for s in levels[:level]]], levels[level]
     branches = tree.groupBy(*parent, name).agg(F.sum("blocked").alias("b"), F.sum("labelled").alias("n"))
-    whole = branches.where("n > 0").groupBy(*parent).agg((F.sum("b") / F.sum("n")).alias("rate"), F.count("*").alias("siblings"))
+    whole = branches.groupBy(*parent).agg((F.sum("b") / F.nullif(F.sum("n"), F.lit(0))).alias("rate"),
+                                          F.count_if(F.col("n") > 0).alias("siblings"), F.count("*").alias("children"))
     error = F.sqrt(F.col("rate") * (1 - F.col("rate")) / F.col("n"))
     alike = (F.col("n") > 0) & (F.col("siblings") > 1) & (F.abs(F.col("b") / F.nullif("n", F.lit(0)) - F.col("rate"))
                                                        <= DIFFERENT_AT * error)
-    named = branches.join(whole, parent, "left").select(
-        *parent, name, F.when(F.coalesce(alike, F.lit(False)), MERGED).otherwise(F.col(name)).alias(f"t_{name}"))
+    varied = (F.col("n") == 0) & (F.col("children") > MANY_SIBLINGS) & ~F.col(name).isin("", WILDCARD)
+    named = branches.join(whole, parent).select(
+        *parent, name, F.when(F.coalesce(alike, F.lit(False)), MERGED).when(varied, NAMES).otherwise(F.col(name)).alias(f"t_{name}"))
     return tree.join(named, [*parent, name])
 
 

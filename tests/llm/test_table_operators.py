@@ -6,6 +6,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -67,6 +68,28 @@ def test_short_documents_fill_their_sequences(spark):
     assert size["pieces"] == 12_500 and size["n"] == -(-size["tokens"] // 2048)
 
 
+def test_crossover_packs_what_best_fit_cannot():
+    lengths = np.array([54, 31, 37, 59, 56, 48, 16, 44, 30, 56, 18, 25, 22, 38, 45, 30, 39, 49, 21, 51, 30, 15, 28, 41])
+    plain = packing.best_fit([], list(range(24)), lengths.tolist(), 100)
+    evolved = packing.evolve(lengths, [plain], 100, seed=1)
+    assert len(plain) == 10 and len(evolved) == packing.fewest_possible(lengths, 100) == 9
+    assert sorted(i for group in evolved for i in group) == list(range(24))
+    assert all(lengths[group].sum() <= 100 for group in evolved)
+
+
+def test_packing_evolves_blocks_that_best_fit_leaves_open(spark):
+    docs = spark.createDataFrame([(i, "word " * (n - 1)) for i, n in enumerate([60, 60, 45, 45, 45, 45, 30, 30, 20, 20])],
+                                 "doc_id long, text string")
+    got = packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), capacity=100).collect()
+    assert len(got) == 10
+    filled = {}
+    for r in got:
+        filled.setdefault(r["sequence_id"], []).append((r["offset"], r["length"]))
+    assert all(sum(n for _, n in sorted(places)[:k]) == at for places in filled.values() for k, (at, _) in enumerate(sorted(places)))
+    assert max(sum(n for _, n in places) for places in filled.values()) <= 100
+    assert packing.pack(docs.limit(0), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).isEmpty()
+
+
 def test_contamination_spans(spark):
     item = " ".join(f"q{i}" for i in range(20))
     docs = [(1, f"x y {item.upper()}! z", "a"), (2, " ".join(item.split()[:12]), "a"), (3, "Two words", "a"), (4, None, "a"), (5, "é É", "a")]
@@ -149,6 +172,14 @@ def test_templates_reject_unlisted_urls(spark):
         3: (True, "block"), 4: (True, "allow"), 5: (True, "allow")}
 
 
+def test_many_unlabelled_names_share_a_template(spark):
+    paths = [f"news/title-{'abcdefghijklmnop'[i % 16]}{'abcdefghijklmnop'[i // 16]}" for i in range(150)] + ["news/bad/x", "about/us"]
+    urls = [(i, f"http://x.org/{path}") for i, path in enumerate(paths)]
+    got = url_filter.judge_urls(spark.createDataFrame(urls, "page_id long, url string"), {"x.org/news/bad/": "block"}).collect()
+    assert len(got) == 152 and len({r["template"] for r in got}) == 3
+    assert {r["page_id"] for r in got if r["verdict"] == "block"} == {150}
+
+
 def test_templates_reach_as_deep_as_the_rules(spark):
     paths = [*[f"a/b/c/bad/{i}" for i in range(8)], "a/b/c/good/1"]
     urls = [(i, f"http://x.org/{path}") for i, path in enumerate(paths)]
