@@ -3,9 +3,9 @@
 Landed files are handled as a table of (path, modification_time, length,
 content), which is what the ``binaryFile`` source gives for a landing root
 (``list_landed``). One row is one file, so a task parses whole files and
-nothing is split mid-record. Joins from files to a manifest keep the
-manifest on the small side; it is broadcast once its size is measured, so
-file bytes are never shuffled.
+nothing is split mid-record. Files are parsed where they are scanned, between
+the first and the last path wanted, and only their records meet the manifest:
+file bytes are never joined or shuffled, however long the manifest is.
 """
 
 from __future__ import annotations
@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizreg.functions.batch_paths import batch_id_in, is_batch_file, run_or_state
+from bizreg.operators.key_range import within_key_range
 from bizreg.sizing import broadcast_if_small
 from bizreg.schemas import COMPACTED_LINEAGE_FIELDS, RAW_COLUMNS, RAW_TEXT_COLUMNS, SOURCE_FIELDS
-from bizreg.sources.csv_files import csv_records
+from bizreg.sources.csv_files import file_records, record_count
 from bizreg.warehouse import HadoopPaths
 
 
@@ -47,33 +48,31 @@ def build_manifest(files: DataFrame) -> DataFrame:
     """Manifest rows for landed batch files, with data-row counts and SHA-256."""
     path = F.col("path")
     batches = files.where(is_batch_file(path))
-    records = csv_records(F.col("content"))
     counted = batches.select("path", "modification_time", F.sha2("content", 256).alias("checksum"),
-                             F.size(F.filter(records, lambda r: F.size(r) > 0)).alias("_n"), batch_id_in(path).alias("batch_id"))
+                             record_count("content").alias("_n"), batch_id_in(path).alias("batch_id"))
     return counted.select(
         "batch_id",
         run_or_state(path, "run_id").alias("run_id"), run_or_state(path, "state").alias("state"),
         F.regexp_extract("batch_id", r"_([0-9]+)$", 1).try_cast("bigint").alias("offset"),
-        F.greatest(F.coalesce(F.col("_n"), F.lit(0)) - 1, F.lit(0)).cast("bigint").alias("record_count"),
+        F.greatest(F.col("_n") - 1, F.lit(0)).cast("bigint").alias("record_count"),
         F.col("path").alias("batch_file"), "checksum", F.lit("SUCCESS").alias("status"),
         F.col("modification_time").alias("persisted_at"))
 
 
-def _records_of(files: DataFrame, width: int, keep: list[str]) -> DataFrame:
-    """Data records of files whose every record has ``width`` fields."""
-    parsed = files.select(*keep, csv_records(F.col("content")).alias("records"))
-    data = F.filter(F.col("records"), lambda r: F.size(r) > 0)
-    whole = parsed.select(*keep, data.alias("records")).where(
-        F.forall("records", lambda r: F.size(r) == width) & (F.size("records") > 0))
-    return whole.select(*keep, F.posexplode("records").alias("record_index", "fields")).where(F.col("record_index") > 0)
+def _records_of(files: DataFrame, listed: DataFrame, key: str, width: int) -> DataFrame:
+    """Data records of the ``listed`` files, with the columns of ``listed``, whose path is in its column ``key``.
+
+    Files with a record of another width than ``width`` give none.
+    """
+    records = file_records(within_key_range(files.where("length > 0"), "path", listed, key))
+    return (records.where((F.col("record_index") > 0) & (F.col("width") == width)).select("path", "fields")
+            .join(broadcast_if_small(listed), F.col("path") == F.col(key)))
 
 
 def read_batches(resolved: DataFrame, files: DataFrame, ingested_at) -> DataFrame:
     """RAW rows of the listed batch files, stamped with six lineage columns."""
     listed = resolved.select("batch_id", "state", "offset", "batch_file", "run_id")
-    usable = files.where(F.col("length") > 0).join(
-        broadcast_if_small(listed), files.path == listed.batch_file, "inner")
-    recs = _records_of(usable, len(SOURCE_FIELDS), ["run_id", "state", "batch_id", "batch_file", "offset"])
+    recs = _records_of(files, listed, "batch_file", len(SOURCE_FIELDS))
     return recs.select(
         *[null_text(F.col("fields")[i]).alias(c) for i, c in enumerate(RAW_TEXT_COLUMNS)],
         F.col("run_id").alias("_run_id"), F.col("state").alias("_state"), F.col("batch_id").alias("_batch_id"),
@@ -87,9 +86,7 @@ def read_compacted(stored: DataFrame, files: DataFrame, batch_ids: DataFrame, in
     Only records whose ``__BATCH_ID`` is in ``batch_ids`` are kept.
     """
     listed = stored.select("run_id", "state", F.col("batch_file").alias("file")).distinct()
-    usable = files.where(F.col("length") > 0).join(broadcast_if_small(listed), files.path == listed.file, "inner")
-    width = len(SOURCE_FIELDS) + len(COMPACTED_LINEAGE_FIELDS)
-    recs = _records_of(usable, width, ["run_id", "state", "file"])
+    recs = _records_of(files, listed, "file", len(SOURCE_FIELDS) + len(COMPACTED_LINEAGE_FIELDS))
     rows = recs.select(
         *[null_text(F.col("fields")[i]).alias(c) for i, c in enumerate(RAW_TEXT_COLUMNS)],
         F.col("run_id").alias("_run_id"), F.col("state").alias("_state"),

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from bizreg.plans import compact, extract, load
 from bizreg.schemas import API_PAGES_SCHEMA, LEDGER_SCHEMA, RAW_SCHEMA
 from bizreg.session import new_work_dir
-from bizreg.sources.csv_files import split_records
+from bizreg.sources import landing
+from bizreg.sources.csv_files import file_records, split_records
 from bizreg.sources.landing import list_landed, read_batches
 from bizreg.warehouse import Warehouse
 
@@ -76,6 +77,26 @@ def test_read_batches_null_rules(spark):
     assert nulled["district"] == "NORTH " and nulled["_batch_id"] == "RUN3_NEW STATE_0"
 
 
+def test_records_of_odd_files(spark, monkeypatch):
+    monkeypatch.setattr("bizreg.sources.csv_files.SLICE_RECORDS", 2)
+    contents = {"a": b"x,y\n1,\"2\n3\"\n\n4,5\r\n6,7", "b": b"x,y\n1\n", "c": b"", "d": None, "e": b"\xef\xbb\xbfx\n\xff"}
+    files = spark.createDataFrame([(p, bytearray(c) if c is not None else None) for p, c in contents.items()], "path string, content binary")
+    got = {(r["path"], r["width"], r["records"], r["record_index"], tuple(r["fields"])) for r in file_records(files).collect()}
+    assert got == {("a", 2, 4, 0, ("x", "y")), ("a", 2, 4, 1, ("1", "2\n3")), ("a", 2, 4, 2, ("4", "5")), ("a", 2, 4, 3, ("6", "7")),
+                   ("b", None, 2, 0, ("x", "y")), ("b", None, 2, 1, ("1",)), ("e", 1, 2, 0, ("x",)), ("e", 1, 2, 1, ("\ufffd",))}
+
+
+def test_long_manifests_do_not_shuffle_file_bytes(spark, monkeypatch):
+    root = _landed_run(spark, [2, 2])
+    monkeypatch.setattr(landing, "broadcast_if_small", lambda listed: listed.hint("merge"))
+    rows = read_batches(extract.control(spark, root).read("batch_manifest"), list_landed(spark, root), LOADED_AT)
+    assert rows.count() == 4
+    mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    steps = rows._jdf.queryExecution().explainString(mode).split("\n\n")
+    exchanges = [s for s in steps if ") Exchange" in s.strip().split("\n")[0]]
+    assert exchanges and not any("content" in s for s in exchanges)
+
+
 def _landed_run(spark, sizes):
     recs = {}
     offset = 0
