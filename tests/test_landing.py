@@ -153,3 +153,20 @@ def test_load_is_idempotent_and_adopts_after_crash(spark):
                                     LOADED_AT).collect()}
     assert third == {"RUN3_GOA_0": ("ADOPT", 0, "LOADED"), "RUN3_GOA_3": ("ADOPT", 0, "LOADED")}
     assert wh.read(load.RAW).count() == 5
+
+
+def test_landings_look_only_through_what_the_manifest_lacks(spark, monkeypatch):
+    root, listed = new_work_dir(spark, "landing-test"), []
+    monkeypatch.setattr(extract, "list_landed", lambda s, folders: listed.append(list(folders)) or list_landed(s, folders))
+    attempts = _pages(spark, {0: AWKWARD[:2], 2: AWKWARD[2:]})
+
+    def land(offsets):
+        return extract.land_pages(spark, extract.judged(attempts.where(F.col("request_offset").isin(offsets))), root)
+
+    extract.append_manifest(spark, root, land([0]))
+    land([2])  # stops before its manifest append
+    rows = land([2])
+    assert [r["batch_id"] for r in rows.collect()] == ["RUN3_NEW STATE_2"]
+    assert extract.append_manifest(spark, root, rows).count() == 2 and land([0, 2]).isEmpty()
+    first, second, *again = listed
+    assert len(first) == len(second) == 1 and first != second and all(folders == second for folders in again)
