@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import tracemalloc
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from bizreg.plans import compact, extract, load
 from bizreg.schemas import API_PAGES_SCHEMA, LEDGER_SCHEMA, RAW_SCHEMA
 from bizreg.session import new_work_dir
-from bizreg.sources import landing
+from bizreg.sources import csv_files, landing
 from bizreg.sources.csv_files import file_records, split_records
 from bizreg.sources.landing import list_landed, read_batches
 from bizreg.warehouse import Warehouse
@@ -170,3 +172,16 @@ def test_landings_look_only_through_what_the_manifest_lacks(spark, monkeypatch):
     assert extract.append_manifest(spark, root, rows).count() == 2 and land([0, 2]).isEmpty()
     first, second, *again = listed
     assert len(first) == len(second) == 1 and first != second and all(folders == second for folders in again)
+
+
+def test_large_files_are_read_record_by_record():
+    rows = 50_000
+    content = ("a,b,c,d,e,f\n" + "11,22,33,44,55,66\n" * rows).encode()
+    batch = pa.RecordBatch.from_arrays([pa.array(["f"]), pa.array([content], pa.binary())], names=["path", "content"])
+    tracemalloc.start()
+    try:
+        assert sum(part.num_rows for part in csv_files._sliced(iter([batch]))) == rows + 1
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 12 * len(content)
