@@ -29,11 +29,15 @@ def _warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, new_work_dir(spark, "warehouse"))
 
 
+def new_run_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The RAW rows that landing and loading the recorded attempts gives."""
+    return extract.raw_rows(registry_table(spark, data_dir, "api_pages"), settings.SCHEDULED_INGESTED_AT)
+
+
 def raw_with_new_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """RAW together with the rows that landing and loading the recorded attempts adds to it."""
-    landed = extract.raw_rows(registry_table(spark, data_dir, "api_pages"), settings.SCHEDULED_INGESTED_AT)
     raw = raw_table(spark, data_dir)
-    return raw.unionByName(landed.select(*raw.columns))
+    return raw.unionByName(new_run_rows(spark, data_dir).select(*raw.columns))
 
 
 def unique_enterprises(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +100,8 @@ def dashboard_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     refreshes = [
         lambda: refresh_full(spark, first_build_rows(raw), wh, settings.INCREMENTAL_FIRST_LOADED_AT),
         lambda: refresh_incremental_step(spark, raw, wh, settings.REPORT_LOADED_AT),
-        lambda: refresh_incremental_step(spark, stored(raw_with_new_run(spark, data_dir), "raw"), wh, settings.SCHEDULED_LOADED_AT)]
+        lambda: refresh_incremental_step(spark, raw.unionByName(stored(new_run_rows(spark, data_dir), "new-run")), wh,
+                                         settings.SCHEDULED_LOADED_AT)]
     results = []
     for number, refresh in enumerate(refreshes, 1):
         before = {name: wh.read_or_none(name) for name in ("silver_enterprises", "silver_activities")}

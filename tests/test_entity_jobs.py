@@ -142,6 +142,15 @@ def test_indexed_searches_equal_the_name_filter(spark, tmp_path):
     assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(gram,", plan)
 
 
+def test_totals_do_not_copy_the_registry(spark, sf_tiny, monkeypatch):
+    copied, stored = [], entity_jobs.stored
+    monkeypatch.setattr(entity_jobs, "stored", lambda df, label: copied.append(stored(df, label)) or copied[-1])
+    entity_jobs.dashboard_totals(spark, sf_tiny)
+    (new,) = copied
+    assert {r["_run_id"] for r in new.select("_run_id").distinct().collect()} == {ingest_jobs.registry_table(
+        spark, sf_tiny, "api_pages").first()["run_id"]}
+
+
 def test_pages_hold_every_enterprise_once_in_order(spark, tmp_path):
     rows = [(s, f"name {i * 7 % 50:02}", f"{s}{i:03}") for s, n in (("A", 95), ("B", 40), ("C", 1)) for i in range(n)] + [(None, "x", "y")]
     dim = spark.createDataFrame(rows, "state_name string, enterprise_name string, enterprise_key string")
