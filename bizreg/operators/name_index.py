@@ -1,9 +1,10 @@
 """An index of enterprise names for searches inside them.
 
 A search for a part of a name cannot use file statistics, so it reads every name.
-The index lists each name under all its runs of three letters, sorted by them. A
-search then reads the names under one run of its term, the rarest, and compares
-only these. Names are padded, so that one or two letters are the beginning of some
+The index lists each name under all its runs of three letters. Its files hold up to
+``NAMES_PER_FILE`` names each and are sorted by the runs. A search then reads, from
+every file, the pages with one run of its term, the rarest, and compares only these
+names. A build moves each name once, not once for each of its runs. Names are padded, so that one or two letters are the beginning of some
 run. A name never changes under its enterprise's key, so a refresh only adds the
 names of new keys.
 """
@@ -21,6 +22,7 @@ from bizreg.warehouse import Warehouse
 INDEX = "name_index"
 COUNTS = "name_index_counts"
 _PAD = "\0\0"
+NAMES_PER_FILE = 200_000
 
 
 def _grams(name: Column) -> Column:
@@ -37,12 +39,13 @@ def postings(names: DataFrame) -> DataFrame:
 
 def update_index(wh: Warehouse, dim: DataFrame) -> None:
     """Build the index over ``dim``, or add the enterprises it lacks."""
-    names = dim.select("enterprise_key", "enterprise_name")
+    names, new_names = dim.select("enterprise_key", "enterprise_name"), dim.count()
     indexed = wh.read_or_none(f"{INDEX}_keys")
     if indexed is not None:
-        names = names.join(indexed, "enterprise_key", "left_anti")
+        names, new_names = names.join(indexed, "enterprise_key", "left_anti"), new_names - indexed.count()
     # The stored keys are written last: after a stop, names are indexed again, and searches drop repeats.
-    new = postings(names).repartitionByRange("gram", "enterprise_key").sortWithinPartitions("gram")
+    files = max(1, -(-new_names // NAMES_PER_FILE))
+    new = postings(names.repartition(files, "enterprise_key")).sortWithinPartitions("gram", "enterprise_name")
     wh.append(INDEX, new)
     wh.write(COUNTS, wh.read(INDEX).groupBy("gram").agg(F.count("*").alias("names")).repartitionByRange("gram").sortWithinPartitions("gram"))
     wh.write(f"{INDEX}_keys", dim.select("enterprise_key"))

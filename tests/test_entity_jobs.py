@@ -142,6 +142,14 @@ def test_indexed_searches_equal_the_name_filter(spark, tmp_path):
     assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(gram,", plan)
 
 
+def test_indexing_moves_each_name_once(spark, tmp_path, monkeypatch):
+    dim = spark.createDataFrame([("k1", "Sri TRADERS"), ("k2", "Mill")], "enterprise_key string, enterprise_name string")
+    plans, append = [], Warehouse.append
+    monkeypatch.setattr(Warehouse, "append", lambda wh, name, df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or append(wh, name, df))
+    name_index.update_index(Warehouse(spark, str(tmp_path)), dim)
+    assert "Exchange" in plans[0] and "Exchange" not in plans[0].partition("Generate explode")[0]
+
+
 def test_totals_do_not_copy_the_registry(spark, sf_tiny, monkeypatch):
     copied, stored = [], entity_jobs.stored
     monkeypatch.setattr(entity_jobs, "stored", lambda df, label: copied.append(stored(df, label)) or copied[-1])
