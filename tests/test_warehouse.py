@@ -52,3 +52,10 @@ def test_replaced_partitions(spark, tmp_path):
     wh.replace_partitions("t", spark.createDataFrame([(5, "3")], "n long, run string"), ["3", "r 1"])
     assert sorted(map(tuple, wh.read("t").collect())) == [(2, "r 2"), (5, "3")]
     assert before.count() == 4  # a running reader is not disturbed
+
+
+def test_hashed_keys_take_half_their_digits_on_disk(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "tables"))
+    version = wh.write("keys", spark.range(50_000).selectExpr("md5(cast(id as string)) as enterprise_key").coalesce(1))
+    (file,) = [f for f in HadoopPaths(spark).list_files(version) if f.endswith(".parquet")]
+    assert spark.read.format("binaryFile").load(file).first()["length"] < 20 * 50_000
